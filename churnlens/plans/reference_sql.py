@@ -6,6 +6,7 @@ returns; the test suite runs both and compares the rows.
 
 from __future__ import annotations
 
+from churnlens.plans import scoring as sco
 from churnlens.plans import segments as seg
 
 CHECKS = {
@@ -28,6 +29,25 @@ CHECKS = {
     "risk_band_summary": (seg.risk_band_summary, seg.RISK_BAND_SUMMARY_SQL),
     "call_list": (seg.call_list, seg.CALL_LIST_SQL),
     "dictionary_encode": (seg.dictionary_encode, seg.DICTIONARY_ENCODE_SQL),
+    "attach_scores": (sco.attach_scores, sco.ATTACH_SCORES_SQL),
+    "scores_merge": (sco.scores_merge, sco.SCORES_MERGE_SQL),
+    "score_table": (sco.score_table, sco.SCORE_TABLE_SQL),
+    "roc_curve": (sco.roc_curve, sco.ROC_CURVE_SQL),
+    "roc_auc": (sco.roc_auc, sco.ROC_AUC_SQL),
+    "pr_curve": (sco.pr_curve, sco.PR_CURVE_SQL),
+    "average_precision": (sco.average_precision, sco.AVERAGE_PRECISION_SQL),
+    "threshold_metrics": (sco.threshold_metrics, sco.THRESHOLD_METRICS_SQL),
+    "brier_score": (sco.brier_score, sco.BRIER_SCORE_SQL),
+    "lift_gains": (sco.lift_gains, sco.LIFT_GAINS_SQL),
+    "calibration": (sco.calibration, sco.CALIBRATION_SQL),
+    "score_model_comparison": (sco.score_model_comparison, sco.SCORE_MODEL_COMPARISON_SQL),
+    "campaign_value": (sco.campaign_value, sco.CAMPAIGN_VALUE_SQL),
+    "threshold_curve": (sco.threshold_curve, sco.THRESHOLD_CURVE_SQL),
+    "target_groups": (sco.target_groups, sco.TARGET_GROUPS_SQL),
+    "save_rate_sensitivity": (sco.save_rate_sensitivity, sco.SAVE_RATE_SENSITIVITY_SQL),
+    "sensitivity_grid": (sco.sensitivity_grid, sco.SENSITIVITY_GRID_SQL),
+    "campaign_scenarios": (sco.campaign_scenarios, sco.CAMPAIGN_SCENARIOS_SQL),
+    "target_profile": (sco.target_profile, sco.TARGET_PROFILE_SQL),
 }
 
 ORACLE = {name: sql for name, (_, sql) in CHECKS.items()}

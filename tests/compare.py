@@ -12,6 +12,9 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
