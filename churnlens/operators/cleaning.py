@@ -140,20 +140,19 @@ def cleaning_log(raw: DataFrame, staged: DataFrame) -> DataFrame:
         F.count_if(F.col("churned") == 1).alias("churners"),
         F.count_if(F.coalesce(inconsistent_total(), F.lit(False))).alias("inconsistent"))
     both = raw_counts.crossJoin(st)
-    steps = F.array(
-        F.struct(F.lit(1).alias("step"), F.lit("deduplicate").alias("action"),
-                 F.col("raw_rows").alias("rows_before"), F.col("rows").alias("rows_after"),
-                 (F.col("raw_rows") - F.col("raw_keys")).alias("rows_affected"),
-                 F.lit("keep the latest record per trimmed customer key").alias("decision")),
-        F.struct(F.lit(2), F.lit("fill blank total"), F.col("rows"), F.col("rows"), F.col("blank"),
-                 F.lit("blank or null total set to 0 and flagged")),
-        F.struct(F.lit(3), F.lit("encode label"), F.col("rows"), F.col("rows"), F.col("churners"),
-                 F.lit("Churn 'Yes' is 1, anything else 0")),
-        F.struct(F.lit(4), F.lit("check constant columns"), F.col("rows"), F.col("rows"), F.lit(0).cast("long"),
-                 F.lit("no constant column dropped")),
-        F.struct(F.lit(5), F.lit("flag inconsistent totals"), F.col("rows"), F.col("rows"),
-                 F.col("inconsistent"), F.lit("kept; total differs from tenure x charge by over 20%")),
-    )
+    rows = F.col("rows")
+    table = [
+        (1, "deduplicate", F.col("raw_rows"), rows, F.col("raw_rows") - F.col("raw_keys"),
+         "keep the latest record per trimmed customer key"),
+        (2, "fill blank total", rows, rows, F.col("blank"), "blank or null total set to 0 and flagged"),
+        (3, "encode label", rows, rows, F.col("churners"), "Churn 'Yes' is 1, anything else 0"),
+        (4, "check constant columns", rows, rows, F.lit(0).cast("long"), "no constant column dropped"),
+        (5, "flag inconsistent totals", rows, rows, F.col("inconsistent"),
+         "kept; total differs from tenure x charge by over 20%"),
+    ]
+    steps = F.array(*[F.struct(F.lit(n).alias("step"), F.lit(a).alias("action"), b.alias("rows_before"),
+                               af.alias("rows_after"), x.alias("rows_affected"), F.lit(d).alias("decision"))
+                      for n, a, b, af, x, d in table])
     return both.select(F.inline(steps)).select(
         F.col("step").cast("int"), "action", F.col("rows_before").cast("long"),
         F.col("rows_after").cast("long"), F.col("rows_affected").cast("long"), "decision")

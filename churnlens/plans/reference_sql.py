@@ -6,6 +6,8 @@ returns; the test suite runs both and compares the rows.
 
 from __future__ import annotations
 
+from churnlens.plans import analysis as ana
+from churnlens.plans import quality as qua
 from churnlens.plans import scoring as sco
 from churnlens.plans import segments as seg
 
@@ -48,6 +50,16 @@ CHECKS = {
     "sensitivity_grid": (sco.sensitivity_grid, sco.SENSITIVITY_GRID_SQL),
     "campaign_scenarios": (sco.campaign_scenarios, sco.CAMPAIGN_SCENARIOS_SQL),
     "target_profile": (sco.target_profile, sco.TARGET_PROFILE_SQL),
+    "audit_checks": (qua.audit_checks, qua.AUDIT_CHECKS_SQL),
+    "cleaning_log": (qua.cleaning_log, qua.CLEANING_LOG_SQL),
+    "source_validate": (qua.source_validate, qua.SOURCE_VALIDATE_SQL),
+    "table_invariants": (qua.table_invariants, qua.TABLE_INVARIANTS_SQL),
+    "reconcile_metrics": (qua.reconcile_metrics, qua.RECONCILE_METRICS_SQL),
+    "contingency": (ana.contingency, ana.CONTINGENCY_SQL),
+    "tenure_curve": (ana.tenure_curve, ana.TENURE_CURVE_SQL),
+    "km_by_group": (ana.km_by_group, ana.KM_BY_GROUP_SQL),
+    "km_checkpoints": (ana.km_checkpoints, ana.KM_CHECKPOINTS_SQL),
+    "single_feature_auc": (ana.single_feature_auc, ana.SINGLE_FEATURE_AUC_SQL),
 }
 
 ORACLE = {name: sql for name, (_, sql) in CHECKS.items()}
