@@ -98,7 +98,7 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Seque
     return best.select(key, *[F.col(f"__best.{p}").alias(p) for p in payload])
 
 
-_DEDUP_PAYLOAD = [c for c in C.STAGED_COLUMNS
+DEDUP_PAYLOAD = [c for c in C.STAGED_COLUMNS
                   if c not in ("customer_id", "tenure_band", "charges_band", "n_addons",
                                "total_charges_was_blank")] + ["total_charges_was_blank"]
 
@@ -107,7 +107,7 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     """The staged customer table: one row per trimmed key, latest ``extracted_at`` then ``source_file``."""
     typed = typed_rows(raw)
     latest = latest_per_key(typed, "customer_id", ["extracted_at", "source_file"],
-                            ["extracted_at", "source_file"] + _DEDUP_PAYLOAD)
+                            ["extracted_at", "source_file"] + DEDUP_PAYLOAD)
     return finish_staged(latest)
 
 
