@@ -60,8 +60,10 @@ def score_table(current: DataFrame, model: str = C.CHAMPION_MODEL,
 def assert_unique(df: DataFrame, key: str, what: str) -> DataFrame:
     """Fail the job if ``key`` repeats; the window reuses the key partitioning of a prior groupBy."""
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return df.withColumn("__dup", F.when(n > 1, F.raise_error(
-        F.concat(F.lit(f"repeated key in {what}: "), F.col(key).cast("string"))))).drop("__dup")
+    fail = F.raise_error(F.concat(F.lit(f"repeated key in {what}: "), F.col(key).cast("string")))
+    # Filtering on the check column keeps it from being pruned, so the check always runs.
+    return (df.withColumn("__unique", F.when(n > 1, fail.cast("boolean")).otherwise(F.lit(True)))
+            .filter(F.col("__unique")).drop("__unique"))
 
 
 ATTACH_COLUMNS = ("customer_id", "churned", "monthly_charges", "contract", "internet_service",

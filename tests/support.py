@@ -1,8 +1,24 @@
-"""Row-set comparison of a Spark result with a DuckDB result, floats within a relative tolerance."""
+"""Shared test helpers: data location, DuckDB views over the input tables and row-set comparison."""
 
 from __future__ import annotations
 
 import math
+import os
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck_views(folder: str):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            name = f[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
 
 
 def _norm(v):

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from churnlens.plans.reference_sql import CHECKS
-from compare import assert_same_rows
-from conftest import duck_views
+from support import assert_same_rows, duck_views
 
 
 @pytest.fixture(scope="module")
