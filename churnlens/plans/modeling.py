@@ -213,13 +213,16 @@ def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10)
     donor = hash_positions(t, "customer_id", f"{C.SEED}-donor", [], "__pos").select(
         "__pos", *[F.col(c).alias(f"__d_{c}") for c in feats])
     grid = spark.createDataFrame([(f, r) for f in feats for r in range(repeats)], "feature string, repeat int")
-    variants = t.crossJoin(F.broadcast(grid))
-    variants = hash_positions(variants, "customer_id", f"{C.SEED}-perm", ["feature", "repeat"], "__pos",
-                              prefix_chars=2)
+    variants = t.crossJoin(F.broadcast(grid)).withColumn(
+        "__pk", F.concat_ws(":", "feature", F.col("repeat").cast("string"), "customer_id"))
+    # Each (feature, repeat) gets its own seeded order, hence its own permutation.
+    variants = hash_positions(variants, "__pk", f"{C.SEED}-perm", ["feature", "repeat"], "__pos",
+                              prefix_chars=2).drop("__pk")
     joined = variants.join(donor, "__pos")
     swapped = joined.select("feature", "repeat", "customer_id", "churned", *[
         F.when(F.col("feature") == c, F.col(f"__d_{c}")).otherwise(F.col(c)).alias(c) for c in feats])
-    scored = m.score(swapped, keep=("feature", "repeat", "customer_id", "churned"))
+    # Materialise the scored variants once; the grouped AUC reads them several times.
+    scored = m.score(swapped, keep=("feature", "repeat", "customer_id", "churned")).checkpoint(eager=True)
     aucs = ranking_summary(scored, groups=["feature", "repeat"])
     return aucs.groupBy("feature").agg(
         (F.lit(base_auc) - F.avg("auc")).alias("importance_mean"),

@@ -277,3 +277,14 @@ def test_number_trace_example(spark):
     facts = spark.createDataFrame([(0.26537,)], "value double")
     bad = untraceable_numbers(extract_numbers(docs), facts).collect()
     assert [r["token"] for r in bad] == ["26.6"]
+
+
+def test_permuted_column_is_a_true_permutation(spark):
+    from churnlens.operators.models import permuted_column
+    rows = [(f"id{i:04d}", i % 3) for i in range(500)]
+    df = spark.createDataFrame(rows, "customer_id string, churned int")
+    out = permuted_column(df, "churned", "seed").collect()
+    assert sorted(r["customer_id"] for r in out) == sorted(r[0] for r in rows)
+    assert sorted(r["churned"] for r in out) == sorted(r[1] for r in rows)
+    moved = sum(1 for r in out if r["churned"] != int(r["customer_id"][2:]) % 3)
+    assert moved > 100
