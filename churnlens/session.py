@@ -12,7 +12,11 @@ OUTPUT_DIR_CONF = "churnlens.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering ``spark.checkpoint.dir`` if needed."""
+    """Return the session's checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
+
+    When the session names none, checkpoints go under :func:`output_dir`, which
+    a cluster configures on shared storage.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -20,9 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before "
-            "running operators that cut lineage")
+        # Unset: use a folder under the configured output location, never a machine-local temp folder.
+        configured = f"{output_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
