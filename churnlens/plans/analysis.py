@@ -128,3 +128,17 @@ a AS (SELECT feature, MIN(o) AS o, CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
              THEN SUM(pos * (below + neg / 2.0)) / (SUM(pos) * SUM(neg)) END AS auc FROM c GROUP BY feature)
 SELECT feature, auc, greatest(auc, 1 - auc) AS strength,
        ROW_NUMBER() OVER (ORDER BY greatest(auc, 1 - auc) DESC NULLS LAST, o) = 1 AS strongest FROM a""")
+
+KM_CONFIDENCE_SQL = with_staged(_KM_BODY + """,
+g AS (SELECT *, SUM(CASE WHEN events = 0 THEN 0.0 WHEN at_risk > events
+                         THEN events / (at_risk * (at_risk - events)) ELSE 'inf'::DOUBLE END)
+                 OVER (PARTITION BY "group" ORDER BY t ROWS UNBOUNDED PRECEDING) AS gw FROM km),
+b AS (SELECT *, 1.959963984540054 * sqrt(gw) / ln(CASE WHEN survival <= 0 OR survival >= 1 THEN 0.5
+                                                       ELSE survival END) AS a FROM g)
+SELECT "group", t, survival,
+       CASE WHEN survival <= 0 OR survival >= 1 THEN survival ELSE pow(survival, exp(-a)) END AS ci_lower,
+       CASE WHEN survival <= 0 OR survival >= 1 THEN survival ELSE pow(survival, exp(a)) END AS ci_upper
+FROM b""")
+
+CURVE_JSON_ROUNDTRIP_SQL = with_staged(_KM_BODY + """
+SELECT "group", t, round_even(survival, 5) AS survival FROM km""")

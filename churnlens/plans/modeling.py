@@ -23,7 +23,7 @@ from churnlens.operators.sampling import split_id_overlap as _split_id_overlap
 from churnlens.operators.sampling import stratified_folds as _folds
 from churnlens.operators.sampling import stratified_split as _split
 from churnlens.operators.scoring import risk_band
-from churnlens.plans.common import staged
+from churnlens.plans.common import staged, with_staged
 from churnlens.session import checkpoint_dir, output_dir
 
 # Jobs that fit many models (five folds for each of four classifiers plus refits) use smaller
@@ -259,3 +259,37 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     result = spark.read.parquet(f"{out}/model_scores")
     result.createOrReplaceTempView("model_scores")
     return result
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL for the split jobs. md5 gives the same hex digest in both engines,
+# so the seeded order, and therefore the membership, is reproduced exactly.
+
+_SPLIT_BODY = """,
+c AS (SELECT churned, COUNT(*) AS nc FROM staged GROUP BY churned),
+t AS (SELECT churned, nc, SUM(nc) OVER () AS n, ceil(SUM(nc) OVER () * 0.25) AS tt FROM c),
+f AS (SELECT churned, floor(tt * nc / n) AS fl, tt * nc / n - floor(tt * nc / n) AS rem, tt FROM t),
+r AS (SELECT churned, fl, tt - SUM(fl) OVER () AS short,
+             ROW_NUMBER() OVER (ORDER BY rem DESC, churned) AS rk FROM f),
+quota AS (SELECT churned, fl + CASE WHEN rk <= short THEN 1 ELSE 0 END AS quota FROM r),
+o AS (SELECT s.*, ROW_NUMBER() OVER (PARTITION BY churned ORDER BY md5('42:' || customer_id), customer_id) - 1
+             AS pos FROM staged s),
+split AS (SELECT o.*, CASE WHEN pos < quota THEN 'test' ELSE 'train' END AS split FROM o JOIN quota USING (churned))"""
+
+STRATIFIED_SPLIT_SQL = with_staged(_SPLIT_BODY + "\nSELECT customer_id, churned, split FROM split")
+
+STRATIFIED_FOLDS_SQL = with_staged(_SPLIT_BODY + """,
+tr AS (SELECT customer_id, churned, ROW_NUMBER() OVER (PARTITION BY churned
+         ORDER BY md5('42-folds:' || customer_id), customer_id) - 1 AS p FROM split WHERE split = 'train')
+SELECT customer_id, churned, CAST(p % 5 AS INTEGER) AS fold FROM tr""")
+
+SPLIT_ID_OVERLAP_SQL = with_staged(_SPLIT_BODY + """
+SELECT COUNT(*) AS overlap FROM (SELECT customer_id FROM split WHERE split = 'train'
+                                 INTERSECT SELECT customer_id FROM split WHERE split = 'test')""")
+
+_SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in C.MODEL_FEATURES)
+
+FEATURE_OVERLAP_SQL = with_staged(_SPLIT_BODY + f"""
+SELECT COUNT(*) AS test_rows,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM split b WHERE b.split = 'train' AND {_SAME})) AS overlapping
+FROM split a WHERE a.split = 'test'""")

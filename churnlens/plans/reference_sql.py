@@ -7,7 +7,9 @@ returns; the test suite runs both and compares the rows.
 from __future__ import annotations
 
 from churnlens.plans import analysis as ana
+from churnlens.plans import modeling as mod
 from churnlens.plans import quality as qua
+from churnlens.plans import reporting as rep
 from churnlens.plans import scoring as sco
 from churnlens.plans import segments as seg
 
@@ -60,6 +62,14 @@ CHECKS = {
     "km_by_group": (ana.km_by_group, ana.KM_BY_GROUP_SQL),
     "km_checkpoints": (ana.km_checkpoints, ana.KM_CHECKPOINTS_SQL),
     "single_feature_auc": (ana.single_feature_auc, ana.SINGLE_FEATURE_AUC_SQL),
+    "stratified_split": (mod.stratified_split, mod.STRATIFIED_SPLIT_SQL),
+    "stratified_folds": (mod.stratified_folds, mod.STRATIFIED_FOLDS_SQL),
+    "split_id_overlap": (mod.split_id_overlap, mod.SPLIT_ID_OVERLAP_SQL),
+    "feature_overlap": (mod.feature_overlap, mod.FEATURE_OVERLAP_SQL),
+    "km_confidence": (ana.km_confidence, ana.KM_CONFIDENCE_SQL),
+    "curve_json_roundtrip": (rep.curve_json_roundtrip, ana.CURVE_JSON_ROUNDTRIP_SQL),
+    "facts_upsert": (rep.facts_upsert, rep.FACTS_UPSERT_SQL),
+    "json_numeric_leaves": (rep.json_numeric_leaves, rep.JSON_NUMERIC_LEAVES_SQL),
 }
 
 ORACLE = {name: sql for name, (_, sql) in CHECKS.items()}

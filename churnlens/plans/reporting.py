@@ -135,3 +135,19 @@ def analysis_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL.
+
+FACTS_UPSERT_SQL = """
+WITH cur AS (SELECT section, path, arg_max(value, (recorded_at, fact_id)) AS v, max(recorded_at) AS recorded_at
+             FROM fact_values GROUP BY 1, 2)
+SELECT section, path,
+       CASE WHEN v IS NULL OR isnan(v) OR isinf(v) THEN NULL
+            WHEN abs(v) >= 100 THEN round_even(v, 2)
+            ELSE CAST(printf('%.6g', v) AS DOUBLE) END AS value, recorded_at
+FROM cur"""
+
+JSON_NUMERIC_LEAVES_SQL = ("SELECT section, path, value FROM (" + FACTS_UPSERT_SQL +
+                           ") WHERE value IS NOT NULL")
