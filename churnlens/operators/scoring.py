@@ -33,6 +33,19 @@ def current_scores(events: DataFrame, models=None) -> DataFrame:
                        F.col("__b.scored_at").alias("scored_at"))
 
 
+def current_scores_for(events: DataFrame, model: str = C.CHAMPION_MODEL) -> DataFrame:
+    """Latest score per customer for one model, grouped by the customer key alone.
+
+    The result is hash-partitioned on ``customer_id``, the join key of
+    :func:`attach_scores`, so that join needs no further shuffle of scores.
+    """
+    rows = valid_score_rows(events).filter(F.col("model_name") == model)
+    best = rows.groupBy("customer_id").agg(F.max(F.struct("scored_at", "churn_probability")).alias("__b"))
+    return best.select("customer_id", F.lit(model).alias("model_name"),
+                       F.col("__b.churn_probability").alias("churn_probability"),
+                       F.col("__b.scored_at").alias("scored_at"))
+
+
 def merge_scores(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of scoring events into a current-score table."""
     merged = batch if current is None else current.select(*SCORE_COLS).unionByName(batch.select(*SCORE_COLS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators.cleaning import stage_customers
-from churnlens.operators.scoring import attach_scores, current_scores
+from churnlens.operators.scoring import attach_scores, current_scores, current_scores_for
 from churnlens.sources.tables import EXTRACT, SCORES, read_table
 
 
@@ -25,7 +25,7 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:
     """Staged customers with their current champion score, band and target flag."""
-    return attach_scores(staged(spark, folder), scores(spark, folder))
+    return attach_scores(staged(spark, folder), current_scores_for(read_table(spark, folder, SCORES)))
 
 
 # DuckDB reference SQL for the staged table: trim, cast, latest record per trimmed key.

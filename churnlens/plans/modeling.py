@@ -265,17 +265,22 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB reference SQL for the split jobs. md5 gives the same hex digest in both engines,
 # so the seeded order, and therefore the membership, is reproduced exactly.
 
-_SPLIT_BODY = """,
-c AS (SELECT churned, COUNT(*) AS nc FROM staged GROUP BY churned),
+def split_sql(source: str) -> str:
+    """CTEs ending in ``split``: the seeded stratified 75/25 split of ``source`` (customer_id, churned, ...)."""
+    return f""",
+c AS (SELECT churned, COUNT(*) AS nc FROM {source} GROUP BY churned),
 t AS (SELECT churned, nc, SUM(nc) OVER () AS n, ceil(SUM(nc) OVER () * 0.25) AS tt FROM c),
 f AS (SELECT churned, floor(tt * nc / n) AS fl, tt * nc / n - floor(tt * nc / n) AS rem, tt FROM t),
 r AS (SELECT churned, fl, tt - SUM(fl) OVER () AS short,
              ROW_NUMBER() OVER (ORDER BY rem DESC, churned) AS rk FROM f),
 quota AS (SELECT churned, fl + CASE WHEN rk <= short THEN 1 ELSE 0 END AS quota FROM r),
 o AS (SELECT s.*, ROW_NUMBER() OVER (PARTITION BY churned ORDER BY md5('42:' || customer_id), customer_id) - 1
-             AS pos FROM staged s),
+             AS pos FROM {source} s),
 split AS (SELECT o.*, CASE WHEN pos < quota THEN 'test' ELSE 'train' END AS split FROM o JOIN quota USING (churned))"""
 
+
+_SPLIT_BODY = split_sql("staged")
+
 STRATIFIED_SPLIT_SQL = with_staged(_SPLIT_BODY + "\nSELECT customer_id, churned, split FROM split")
 
 STRATIFIED_FOLDS_SQL = with_staged(_SPLIT_BODY + """,

@@ -70,6 +70,7 @@ CHECKS = {
     "curve_json_roundtrip": (rep.curve_json_roundtrip, ana.CURVE_JSON_ROUNDTRIP_SQL),
     "facts_upsert": (rep.facts_upsert, rep.FACTS_UPSERT_SQL),
     "json_numeric_leaves": (rep.json_numeric_leaves, rep.JSON_NUMERIC_LEAVES_SQL),
+    "best_threshold": (sco.best_threshold, sco.BEST_THRESHOLD_SQL),
 }
 
 ORACLE = {name: sql for name, (_, sql) in CHECKS.items()}

@@ -362,3 +362,28 @@ SELECT model_name, rows, roc_auc, average_precision, brier, pr AS precision_at_0
        CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END AS f1_at_0_5,
        ROW_NUMBER() OVER (ORDER BY roc_auc DESC NULLS LAST, model_name) = 1 AS best FROM m""")
 
+
+
+def _best_threshold_sql() -> str:
+    from churnlens.plans.modeling import split_sql
+    cents = "CAST(round(monthly_charges * 100) AS BIGINT)"
+    return with_scored(split_sql("scored") + f""",
+grid AS (SELECT i / 100 AS threshold FROM range(5, 96) r(i)),
+curve AS (
+  SELECT threshold, COUNT(s.customer_id) AS n,
+         coalesce(SUM(CASE WHEN s.churned = 1 THEN CAST(round(s.monthly_charges * 100) AS BIGINT) END), 0) / 100.0 AS L,
+         coalesce(SUM(CAST(round(s.monthly_charges * 100) AS BIGINT)), 0) / 100.0 AS M
+  FROM grid LEFT JOIN (SELECT * FROM split WHERE split = 'train') s ON s.churn_probability >= grid.threshold
+  GROUP BY threshold),
+best AS (SELECT CAST(threshold AS DOUBLE) AS threshold FROM curve
+         ORDER BY (0.3 * L * 12) - (5.0 * n + 0.2 * 6 * M) DESC, threshold ASC LIMIT 1),
+g AS (
+  SELECT sp.split AS sample, COUNT(*) FILTER (WHERE churn_probability >= b.threshold) AS n,
+         coalesce(SUM(CASE WHEN churn_probability >= b.threshold THEN churned END), 0) AS c,
+         coalesce(SUM(CASE WHEN churn_probability >= b.threshold AND churned = 1 THEN {cents} END), 0) / 100.0 AS L,
+         coalesce(SUM(CASE WHEN churn_probability >= b.threshold THEN {cents} END), 0) / 100.0 AS M
+  FROM split sp, best b GROUP BY sp.split)
+SELECT sample, threshold, {_measures_sql()} FROM g, best""")
+
+
+BEST_THRESHOLD_SQL = _best_threshold_sql()
