@@ -1,21 +1,72 @@
-"""Shared inputs for the jobs: the staged table, current scores and the scored customer view."""
+"""Shared inputs for the jobs: the staged table, current scores and the scored customer view.
+
+The staged table is the input of nearly every job. It is built once per
+version of the raw extract and written as Parquet under the output folder;
+later jobs in the session read that copy. The copy is keyed by a fingerprint
+of the extract's files (path, size, modification time), so a changed extract
+is staged again. Reading the written copy instead of re-running the dedup
+shuffle lets every job prune to the columns it needs, and cuts the lineage so
+a lost executor costs a re-read, not a re-stage.
+"""
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import stage_customers
 from churnlens.operators.scoring import attach_scores, current_scores, current_scores_for
-from churnlens.sources.tables import EXTRACT, SCORES, read_table
+from churnlens.session import output_dir
+from churnlens.sources.tables import EXTRACT, SCORES, read_table, table_path
+
+# Set to "false" to stage the extract inside every job instead of reusing a written copy.
+REUSE_STAGED_CONF = "churnlens.staged.reuse"
+
+_staged_lock = threading.Lock()
+_staged_copies: dict[tuple[str, str, str], str] = {}
 
 
 def raw_extract(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXTRACT)
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of the files under ``path``: count, bytes and an xor of per-file hashes.
+
+    Only file metadata is read (the binary-file source skips content when it
+    is not selected), and the combine runs on executors, so the cost grows
+    with the number of files, not their size.
+    """
+    row = (spark.read.format("binaryFile").load(path)
+           .select("path", "length", "modificationTime")
+           .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+                F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mix"))
+           .first())
+    return f"{row['files']}-{row['bytes']}-{row['mix'] or 0:x}"
+
+
 def staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged customer table computed from the raw extract in ``folder``."""
-    return stage_customers(raw_extract(spark, folder))
+    """The staged customer table of the raw extract in ``folder``.
+
+    Built and written once per extract version and session, then read back
+    from Parquet. A null key or an uncastable number fails the first job that
+    stages the extract.
+    """
+    if spark.conf.get(REUSE_STAGED_CONF, "true").lower() != "true":
+        return stage_customers(raw_extract(spark, folder))
+    source = table_path(folder, EXTRACT)
+    key = (spark.sparkContext.applicationId, source, files_fingerprint(spark, source))
+    with _staged_lock:
+        path = _staged_copies.get(key)
+        if path is None:
+            # A fresh folder per build, so a concurrent or failed build never shares files with this one.
+            path = f"{output_dir(spark)}/staged_builds/{uuid.uuid4().hex}"
+            stage_customers(raw_extract(spark, folder)).write.mode("errorifexists").parquet(path)
+            _staged_copies[key] = path
+    return spark.read.parquet(path)
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:

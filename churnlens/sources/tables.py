@@ -11,6 +11,11 @@ FACTS = "fact_values"
 SCENARIOS = "campaign_scenarios"
 
 
+def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` inside ``folder``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))

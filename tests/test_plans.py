@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from churnlens.operators.cleaning import stage_customers
 from churnlens.plans import analysis, quality, scoring, segments
+from churnlens.plans.common import raw_extract, staged
 
 
 def _plan(df) -> str:
@@ -23,9 +25,27 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     plan = _plan(scoring.roc_auc(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(model_name)" in plan
     kpi = _plan(segments.headline_kpis(spark, sf_dir))
-    assert "ReadSchema: struct<customerID:string" in kpi
+    assert "ReadSchema: struct<tenure_months:int,monthly_charges:double,churned:int>" in kpi
 
 
 def test_dedup_combines_before_the_shuffle(spark, sf_dir):
-    plan = _plan(segments.headline_kpis(spark, sf_dir))
+    plan = _plan(stage_customers(raw_extract(spark, sf_dir)))
     assert plan.count("SortAggregate") >= 2 or plan.count("HashAggregate") >= 2
+
+
+def test_reused_staged_copy_equals_fresh_staging(spark, small_dir):
+    first, again = staged(spark, small_dir), staged(spark, small_dir)
+    assert first.inputFiles() == again.inputFiles()
+    fresh = stage_customers(raw_extract(spark, small_dir))
+    assert [(f.name, f.dataType) for f in first.schema] == [(f.name, f.dataType) for f in fresh.schema]
+    assert first.exceptAll(fresh).count() == 0 and fresh.exceptAll(first).count() == 0
+
+
+def test_changed_extract_is_staged_again(spark, small_dir, tmp_path):
+    raw = raw_extract(spark, small_dir)
+    folder = str(tmp_path)
+    raw.write.parquet(f"{folder}/subscriber_extract.parquet")
+    before = staged(spark, folder).count()
+    raw.limit(10).write.mode("overwrite").parquet(f"{folder}/subscriber_extract.parquet")
+    after = staged(spark, folder)
+    assert after.count() == stage_customers(raw_extract(spark, folder)).count() <= 10 < before
