@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens import config as C
 from churnlens.operators import quality as Q
 from churnlens.operators.cleaning import cleaning_log as _cleaning_log
 from churnlens.operators.segments import headline_kpis as _headline, segment_wilson as _wilson
@@ -13,6 +14,9 @@ from churnlens.session import output_dir
 
 STAGED_VIEW = "stg_customers"
 
+# Raw text columns profiled as numbers.
+PROFILE_NUMERIC = ("SeniorCitizen", "tenure", "MonthlyCharges")
+
 
 def warehouse_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Load, check and clean the extract, write the staged table and publish it as a SQL view.
@@ -48,6 +52,21 @@ def data_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Q.column_profile(raw_extract(spark, folder))
 
 
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of every raw column: type, nulls, blanks, distinct values and numeric range."""
+    return Q.exact_profile(raw_extract(spark, folder), PROFILE_NUMERIC)
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and IQR-fence outlier counts of the raw numeric columns read as numbers."""
+    return Q.numeric_outliers(raw_extract(spark, folder), PROFILE_NUMERIC)
+
+
+def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Level counts of the raw text columns with at most six levels, most frequent first."""
+    return Q.top_values(raw_extract(spark, folder), 6)
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fast raw profile with approximate distinct counts."""
     return Q.approx_column_profile(raw_extract(spark, folder))
@@ -146,3 +165,42 @@ l AS (SELECT COUNT(*) AS customers, SUM(churned) AS churned,
 SELECT m AS metric, CAST(v AS DOUBLE) AS left_value, CAST(v AS DOUBLE) AS right_value, 0.0 AS diff, true AS passed
 FROM l, (VALUES ('customers'), ('churned'), ('mrr_lost')) t(m),
      LATERAL (SELECT CASE m WHEN 'customers' THEN customers WHEN 'churned' THEN churned ELSE mrr_lost END AS v)""")
+
+
+# Raw extract columns with their Spark types, for the profile SQL below.
+_RAW_TYPES = [(c, "string") for c in C.RAW_COLUMNS] + [("extracted_at", "timestamp"), ("source_file", "string")]
+
+
+def _profile_part(i: int, c: str, t: str) -> str:
+    num = f"TRY_CAST(trim({c}) AS DOUBLE)" if c in PROFILE_NUMERIC else "CAST(NULL AS DOUBLE)"
+    return (f"SELECT {i} AS o, '{c}' AS \"column\", '{t}' AS dtype, "
+            f"COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"COUNT(*) FILTER (WHERE trim(CAST({c} AS VARCHAR)) = '') AS blank_strings, "
+            f"COUNT(DISTINCT {c}) AS \"distinct\", min({num}) AS min, max({num}) AS max FROM subscriber_extract")
+
+
+# DuckDB reference SQL: exact per-column profile of the raw extract.
+COLUMN_PROFILE_SQL = ("SELECT \"column\", dtype, nulls, blank_strings, \"distinct\", min, max FROM (\n  "
+                      + "\n  UNION ALL ".join(_profile_part(i, c, t) for i, (c, t) in enumerate(_RAW_TYPES))
+                      + ") ORDER BY o")
+
+# DuckDB reference SQL: interpolated quartiles and values strictly outside the 1.5 IQR fences.
+IQR_OUTLIERS_SQL = """
+WITH v AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS variable, TRY_CAST(trim({c}) AS DOUBLE) AS value FROM subscriber_extract"
+    for c in PROFILE_NUMERIC) + """),
+x AS (SELECT * FROM v WHERE value IS NOT NULL),
+q AS (SELECT variable, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM x GROUP BY 1)
+SELECT q.variable, q1, q3,
+       COUNT(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS iqr_outliers
+FROM q JOIN x USING (variable) GROUP BY q.variable, q1, q3"""
+
+# DuckDB reference SQL: 'value=count' lists of text columns with at most six levels.
+TOP_VALUES_SQL = """
+WITH h AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value FROM subscriber_extract"
+    for c, t in _RAW_TYPES if t == "string") + """),
+c AS (SELECT "column", value, COUNT(*) AS n FROM h WHERE value IS NOT NULL GROUP BY 1, 2),
+narrow AS (SELECT "column" FROM c GROUP BY 1 HAVING COUNT(*) <= 6)
+SELECT "column", string_agg(value || '=' || n, '; ' ORDER BY n DESC, value) AS top_values
+FROM c WHERE "column" IN (SELECT "column" FROM narrow) GROUP BY 1"""

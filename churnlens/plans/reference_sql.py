@@ -12,6 +12,7 @@ from churnlens.plans import quality as qua
 from churnlens.plans import reporting as rep
 from churnlens.plans import scoring as sco
 from churnlens.plans import segments as seg
+from churnlens.plans import staging as stg
 
 CHECKS = {
     "headline_kpis": (seg.headline_kpis, seg.HEADLINE_KPIS_SQL),
@@ -71,6 +72,17 @@ CHECKS = {
     "facts_upsert": (rep.facts_upsert, rep.FACTS_UPSERT_SQL),
     "json_numeric_leaves": (rep.json_numeric_leaves, rep.JSON_NUMERIC_LEAVES_SQL),
     "best_threshold": (sco.best_threshold, sco.BEST_THRESHOLD_SQL),
+    "column_profile": (qua.column_profile, qua.COLUMN_PROFILE_SQL),
+    "iqr_outliers": (qua.iqr_outliers, qua.IQR_OUTLIERS_SQL),
+    "top_values": (qua.top_values, qua.TOP_VALUES_SQL),
+    "dedup_by_key": (stg.dedup_by_key, stg.DEDUP_BY_KEY_SQL),
+    "normalize_text": (stg.normalize_text, stg.NORMALIZE_TEXT_SQL),
+    "encode_flags": (stg.encode_flags, stg.ENCODE_FLAGS_SQL),
+    "impute_blank_numeric": (stg.impute_blank_numeric, stg.IMPUTE_BLANK_NUMERIC_SQL),
+    "tenure_bands": (stg.tenure_bands, stg.TENURE_BANDS_SQL),
+    "charge_bands": (stg.charge_bands, stg.CHARGE_BANDS_SQL),
+    "addon_count": (stg.addon_count, stg.ADDON_COUNT_SQL),
+    "stage_customers": (stg.stage_customers, stg.STAGE_CUSTOMERS_SQL),
 }
 
 ORACLE = {name: sql for name, (_, sql) in CHECKS.items()}
