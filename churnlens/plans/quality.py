@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from churnlens import config as C
 from churnlens.operators import quality as Q
+from churnlens.operators.scoring import ATTACH_COLUMNS
 from churnlens.operators.cleaning import cleaning_log as _cleaning_log
 from churnlens.operators.segments import headline_kpis as _headline, segment_wilson as _wilson
-from churnlens.plans.common import STAGED_SQL, raw_extract, scored, staged, with_scored, with_staged
+from churnlens.plans.common import STAGED_SQL, raw_extract, scored, scores, staged, with_scored, with_staged
+from churnlens.sources.catalog import publish_tables as publish_tables_to
 from churnlens.session import output_dir
 
 STAGED_VIEW = "stg_customers"
@@ -32,6 +34,17 @@ def warehouse_stage(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged customers, current scores and scored customers as catalog tables.
+
+    After this job, ``SELECT ... FROM staged_customers`` (and the other two
+    names) works in the session's SQL. Returns each table's row and column count.
+    """
+    published = {"staged_customers": staged(spark, folder), "current_scores": scores(spark, folder),
+                 "scored_customers": scored(spark, folder)}
+    return publish_tables_to(spark, published, f"{output_dir(spark)}/published")
+
+
 def cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before, after and affected by each cleaning step."""
     return _cleaning_log(raw_extract(spark, folder), staged(spark, folder))
@@ -204,3 +217,16 @@ c AS (SELECT "column", value, COUNT(*) AS n FROM h WHERE value IS NOT NULL GROUP
 narrow AS (SELECT "column" FROM c GROUP BY 1 HAVING COUNT(*) <= 6)
 SELECT "column", string_agg(value || '=' || n, '; ' ORDER BY n DESC, value) AS top_values
 FROM c WHERE "column" IN (SELECT "column" FROM narrow) GROUP BY 1"""
+
+# DuckDB reference SQL: row and column counts of the three published tables.
+PUBLISH_TABLES_SQL = with_scored(""",
+staged AS (""" + STAGED_SQL + """),
+cur AS (SELECT trim(customer_id) AS customer_id, model_name, scored_at FROM churn_scores
+        WHERE churn_probability IS NOT NULL AND NOT isnan(churn_probability)
+          AND churn_probability BETWEEN 0 AND 1
+        GROUP BY ALL)
+SELECT 'staged_customers' AS table_name, (SELECT COUNT(*) FROM staged) AS rows, 25 AS columns
+UNION ALL SELECT 'current_scores', (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, model_name FROM cur)), 4
+UNION ALL SELECT 'scored_customers', (SELECT COUNT(*) FROM scored), """
+    # The attach columns, then probability, risk band, target flag and tenure band.
+    + str(len(ATTACH_COLUMNS) + 4))

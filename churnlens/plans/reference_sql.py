@@ -75,6 +75,7 @@ CHECKS = {
     "column_profile": (qua.column_profile, qua.COLUMN_PROFILE_SQL),
     "iqr_outliers": (qua.iqr_outliers, qua.IQR_OUTLIERS_SQL),
     "top_values": (qua.top_values, qua.TOP_VALUES_SQL),
+    "publish_tables": (qua.publish_tables, qua.PUBLISH_TABLES_SQL),
     "dedup_by_key": (stg.dedup_by_key, stg.DEDUP_BY_KEY_SQL),
     "normalize_text": (stg.normalize_text, stg.NORMALIZE_TEXT_SQL),
     "encode_flags": (stg.encode_flags, stg.ENCODE_FLAGS_SQL),

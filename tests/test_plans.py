@@ -49,3 +49,12 @@ def test_changed_extract_is_staged_again(spark, small_dir, tmp_path):
     raw.limit(10).write.mode("overwrite").parquet(f"{folder}/subscriber_extract.parquet")
     after = staged(spark, folder)
     assert after.count() == stage_customers(raw_extract(spark, folder)).count() <= 10 < before
+
+
+def test_published_tables_answer_sql(spark, small_dir):
+    listing = {r["table_name"]: r for r in quality.publish_tables(spark, small_dir).collect()}
+    assert set(listing) == {"staged_customers", "current_scores", "scored_customers"}
+    n = spark.sql("SELECT COUNT(*) AS n FROM staged_customers").first()["n"]
+    assert n == listing["staged_customers"]["rows"] == staged(spark, small_dir).count()
+    joined = spark.sql("SELECT COUNT(*) AS n FROM scored_customers s JOIN staged_customers c USING (customer_id)")
+    assert joined.first()["n"] == listing["scored_customers"]["rows"]
