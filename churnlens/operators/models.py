@@ -43,6 +43,7 @@ class ModelSettings:
     seed: int = C.SEED
     parallelism: int = 4
     tree_memory_mb: int = 2048
+    rows_per_partition: int = 100_000
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -96,9 +97,14 @@ def fit(train: DataFrame, name: str, settings: ModelSettings = DEFAULT_SETTINGS,
     if name == "logistic_balanced":
         rows = rows.join(F.broadcast(_class_weights(rows)), Y)
         keep.append("weight")
-    vec = enc.transform(rows, keep).cache()
-    n_weight = vec.agg(F.sum("weight") if "weight" in keep else F.count(F.lit(1))).first()[0]
-    model = estimator(name, settings, float(n_weight or 1.0)).fit(vec)
+    vec = enc.transform(rows, keep)
+    stats = vec.agg(F.count(F.lit(1)).alias("n"),
+                    (F.sum("weight") if "weight" in keep else F.count(F.lit(1))).alias("w")).first()
+    # Iterative learners run many small jobs over the cached vectors; sizing partitions by row count
+    # keeps each task substantial (a small fit is one task per job, a large one stays spread out).
+    parts = max(1, -(-int(stats["n"]) // settings.rows_per_partition))
+    vec = vec.coalesce(parts).cache()
+    model = estimator(name, settings, float(stats["w"] or 1.0)).fit(vec)
     vec.unpersist()
     return FittedModel(name, enc, model)
 
@@ -113,28 +119,52 @@ def coefficients(fitted: FittedModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature_name string, coefficient double")
 
 
+# Slowest learners first, so the longest fold fits start before the quick ones fill the pool.
+_FIT_COST_ORDER = ("gradient_boosting", "random_forest", "logistic_balanced", "logistic")
+
+
+def _fit_pool_size(data: DataFrame, settings: ModelSettings) -> int:
+    """Concurrent fits: the settings' floor, raised to the cluster's default parallelism."""
+    return max(1, settings.parallelism, data.sparkSession.sparkContext.defaultParallelism)
+
+
+def _fold_scores(data: DataFrame, name: str, k: int, settings: ModelSettings, fold_col: str,
+                 features: dict | None) -> DataFrame:
+    m = fit(data.filter(F.col(fold_col) != k), name, settings, features)
+    return m.score(data.filter(F.col(fold_col) == k)).withColumn(fold_col, F.lit(k)).withColumn(
+        "model", F.lit(name))
+
+
+def fold_predictions_all(data: DataFrame, models: Sequence[str], settings: ModelSettings = DEFAULT_SETTINGS,
+                         folds: int = 5, fold_col: str = "fold", features: dict | None = None) -> DataFrame:
+    """Out-of-fold scores of several models, with a ``model`` column.
+
+    Every (model, fold) fit is an independent set of Spark jobs; all of them are
+    submitted to one thread pool so the cluster runs them side by side instead
+    of one model after another.
+    """
+    rank = {n: i for i, n in enumerate(_FIT_COST_ORDER)}
+    tasks = sorted(((n, k) for n in models for k in range(folds)), key=lambda t: (rank.get(t[0], 0), t[1]))
+    with ThreadPoolExecutor(max_workers=_fit_pool_size(data, settings)) as pool:
+        parts = dict(zip(tasks, pool.map(
+            lambda t: _fold_scores(data, t[0], t[1], settings, fold_col, features), tasks)))
+    out = None
+    for n in models:
+        for k in range(folds):
+            out = parts[(n, k)] if out is None else out.unionByName(parts[(n, k)])
+    return out
+
+
 def fold_predictions(data: DataFrame, name: str, settings: ModelSettings = DEFAULT_SETTINGS,
                      folds: int = 5, fold_col: str = "fold", features: dict | None = None) -> DataFrame:
     """Out-of-fold scores: each fold scored by a model fitted on the other folds (fits run concurrently)."""
-    def one(k: int) -> DataFrame:
-        m = fit(data.filter(F.col(fold_col) != k), name, settings, features)
-        return m.score(data.filter(F.col(fold_col) == k)).withColumn(fold_col, F.lit(k))
-    with ThreadPoolExecutor(max_workers=max(1, settings.parallelism)) as pool:
-        parts = list(pool.map(one, range(folds)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return fold_predictions_all(data, [name], settings, folds, fold_col, features).drop("model")
 
 
 def cross_validate(data: DataFrame, models: Sequence[str] = C.MODEL_NAMES,
                    settings: ModelSettings = DEFAULT_SETTINGS, folds: int = 5) -> tuple[DataFrame, DataFrame]:
     """(summary, predictions): mean and population sd of fold AUC and mean fold average precision per model."""
-    preds = None
-    for name in models:
-        p = fold_predictions(data, name, settings, folds).withColumn("model", F.lit(name))
-        preds = p if preds is None else preds.unionByName(p)
-    preds = preds.checkpoint(eager=True)
+    preds = fold_predictions_all(data, models, settings, folds).checkpoint(eager=True)
     per_fold = ranking_summary(preds, groups=["model", "fold"])
     summary = per_fold.groupBy("model").agg(
         F.avg("auc").alias("cv_roc_auc"), F.stddev_pop("auc").alias("cv_roc_auc_sd"),

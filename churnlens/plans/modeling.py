@@ -7,6 +7,7 @@ staging aggregation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -111,10 +112,14 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _comparison(train: DataFrame, test: DataFrame, settings=MULTI_FIT_SETTINGS):
-    summary, preds = _cv(train, settings)
+    # The full-training fits run side by side with the fold fits of cross-validation.
+    with ThreadPoolExecutor(max_workers=len(C.MODEL_NAMES)) as pool:
+        full = pool.map(lambda name: Mo.fit(train, name, settings), C.MODEL_NAMES)
+        summary, preds = _cv(train, settings)
+        fitted = list(full)
     scored = None
-    for name in C.MODEL_NAMES:
-        s = Mo.fit(train, name, settings).score(test).withColumn("model", F.lit(name))
+    for m in fitted:
+        s = m.score(test).withColumn("model", F.lit(m.name))
         scored = s if scored is None else scored.unionByName(s)
     metrics = Mo.test_metrics(scored.checkpoint(eager=True))
     out = summary.join(metrics, "model")
