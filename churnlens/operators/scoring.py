@@ -87,8 +87,10 @@ def attach_scores(staged: DataFrame, current: DataFrame, model: str = C.CHAMPION
                   threshold: float = C.TARGET_THRESHOLD, extra=("tenure_band",)) -> DataFrame:
     """Inner join of staged customers and their current champion score, refusing repeated keys.
 
-    Both sides come out of a groupBy on the key, so the sort-merge join and the
-    uniqueness windows reuse that partitioning instead of shuffling again.
+    The score side comes out of a groupBy on the key, so it is already
+    partitioned for the join and its uniqueness check; the staged side is
+    shuffled once on the key, and that one exchange serves both its uniqueness
+    check and the join.
     """
     champ = current.filter(F.col("model_name") == model).select("customer_id", "churn_probability")
     left = assert_unique(staged.select(*ATTACH_COLUMNS, *extra), "customer_id", "staged customers")
