@@ -43,7 +43,7 @@ class ModelSettings:
     seed: int = C.SEED
     parallelism: int = 4
     tree_memory_mb: int = 2048
-    rows_per_partition: int = 100_000
+    rows_per_partition: int = 25_000
 
 
 DEFAULT_SETTINGS = ModelSettings()
