@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.session import checkpoint_dir
@@ -14,6 +16,17 @@ from churnlens.session import checkpoint_dir
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as the query that wrote them has ended."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """The same rows, stored in the shared checkpoint folder.
 
@@ -21,14 +34,31 @@ def cut(df: DataFrame) -> DataFrame:
     that came before. The shuffle files behind the rows are freed at once,
     which keeps the disk at the largest step instead of the sum of all steps.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    checkpoint_dir(df.sparkSession)
+    with _freeing_shuffles(df.sparkSession):
         return df.checkpoint()
+
+
+@contextmanager
+def round_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the tables of an iteration in the shared checkpoint folder, for as long as the block runs.
+
+    Unlike a checkpoint, a stored file tells the planner its real size;
+    checkpoints carry estimates, which multiply from round to round.
+    """
+    folder = f"{checkpoint_dir(spark)}/rounds-{uuid4()}"
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid4()}"
+        with _freeing_shuffles(spark):
+            df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def numbered(stored: DataFrame, key: str, name: str) -> DataFrame:
