@@ -145,7 +145,7 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def read_model(spark, path: str | None = None) -> bytes:
+def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default piece_bpe_32k.model in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()

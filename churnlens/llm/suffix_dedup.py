@@ -96,7 +96,7 @@ def _repeated_names(docs: DataFrame, width: int, megabytes: int) -> np.ndarray:
 
 
 def _copied_starts(docs: DataFrame, table, width: int, bucket: int, buckets: int) -> DataFrame:
-    """(part, docs, starts) of the strings in one bucket that also start in a document with a smaller id."""
+    """(part, docs, counts, starts) of the strings in one bucket that also start in a document with a smaller id."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, held, size = table.value, [], 0
@@ -159,12 +159,15 @@ def _copied_starts(docs: DataFrame, table, width: int, bucket: int, buckets: int
             order = np.lexsort((starts, docs, group))
             docs, starts, group = docs[order], starts[order], group[order]
             edges = np.searchsorted(group, np.arange(PARTS + 1, dtype=U64)).tolist()
-            yield pa.RecordBatch.from_pylist(
-                [{"part": g, "docs": docs[a:b].tobytes(), "starts": starts[a:b].tobytes()} for g, (a, b) in enumerate(zip(edges, edges[1:])) if b > a],
-                pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary())]))
+            rows = []
+            for g, (a, b) in enumerate(zip(edges, edges[1:])):
+                if b > a:
+                    own, counts = np.unique(docs[a:b], return_counts=True)
+                    rows.append({"part": g, "docs": own.tobytes(), "counts": counts.astype(np.int32).tobytes(), "starts": starts[a:b].tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("docs", "counts", "starts")]))
 
     return (docs.mapInArrow(suffixes, "part int, hashes binary, docs binary, starts binary").repartition(PARTS, "part")
-            .mapInArrow(copied, "part int, docs binary, starts binary"))
+            .mapInArrow(copied, "part int, docs binary, counts binary, starts binary"))
 
 
 def _runs(starts: DataFrame, width: int) -> DataFrame:
@@ -174,7 +177,8 @@ def _runs(starts: DataFrame, width: int) -> DataFrame:
         held: dict[int, list] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                held.setdefault(row["part"], []).append((np.frombuffer(row["docs"], np.int64), np.frombuffer(row["starts"], np.int32)))
+                held.setdefault(row["part"], []).append((np.repeat(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["counts"], np.int32)),
+                                                         np.frombuffer(row["starts"], np.int32)))
         for runs in held.values():
             docs, at = (np.concatenate(x) for x in zip(*runs))
             runs.clear()
