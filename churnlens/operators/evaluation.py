@@ -160,18 +160,21 @@ def rank_tests(df: DataFrame, features: Sequence[str], label: str = "churned") -
 
 
 def mann_whitney(df: DataFrame, features: Sequence[str], label: str = "churned") -> DataFrame:
-    """Two-sided Mann-Whitney test with tie and continuity corrections and the rank-biserial effect."""
+    """Two-sided Mann-Whitney test with tie and continuity corrections and the rank-biserial effect.
+
+    With one class empty there is no test: p_value, effect and direction are null.
+    """
     r = rank_tests(df, features, label)
     n1, n0 = F.col("n1"), F.col("n0")
     n = n1 + n0
-    var = n1 * n0 / 12.0 * (n + 1 - F.col("ties") / (n * (n - 1)))
+    var = n1 * n0 / 12.0 * (n + 1 - F.try_divide(F.col("ties"), n * (n - 1)))
     sigma = F.sqrt(var)
-    z = (F.abs(F.col("u") - n1 * n0 / 2) - 0.5) / sigma
-    rb = 2 * F.col("u") / (n1 * n0) - 1
+    z = F.try_divide(F.abs(F.col("u") - n1 * n0 / 2) - 0.5, sigma)
+    rb = F.try_divide(2 * F.col("u"), n1 * n0) - 1
     return r.select(
         "feature", "u", F.when(sigma > 0, normal_two_sided(z)).alias("p_value"),
         F.abs(rb).alias("effect"),
-        F.when(rb > 0, F.lit("higher for churners")).otherwise(F.lit("lower for churners")).alias("direction"))
+        F.when(rb > 0, F.lit("higher for churners")).when(rb.isNotNull(), F.lit("lower for churners")).alias("direction"))
 
 
 def single_feature_auc(df: DataFrame, features: Sequence[str], label: str = "churned") -> DataFrame:

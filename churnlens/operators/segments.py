@@ -45,7 +45,7 @@ def _measures(y: str = Y, m: str = M) -> list[Column]:
     return [F.count(F.lit(1)).alias("customers"),
             F.sum(y).cast("long").alias("churned"),
             money_sum(m).alias("mrr"),
-            money_sum(F.when(F.col(y) == 1, F.col(m))).alias("mrr_lost")]
+            money_sum(F.when(F.col(y) == 1, F.col(m)).otherwise(0)).alias("mrr_lost")]
 
 
 def churn_by_segment(staged: DataFrame, dims: Sequence[str] = C.SQL_DIMENSIONS) -> DataFrame:

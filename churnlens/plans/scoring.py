@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from churnlens.operators import evaluation as E
 from churnlens.operators.sampling import stratified_split
 from churnlens.operators.scoring import ATTACH_COLUMNS, merge_scores, score_table as _score_table
 from churnlens.plans.common import STAGED_SQL, scored, scores, staged, with_scored
-from churnlens.session import output_dir
+from churnlens.session import complete_versions, output_dir
 from churnlens.sources.tables import SCENARIOS, SCORES, read_table
 
 
@@ -21,22 +24,17 @@ def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the scoring events into the current-score table and return the table.
+    """Upsert the scoring events into the current-score table of this input and return the table.
 
-    The table lives under the session's output folder. The merged result is
-    checkpointed before the overwrite so the write never reads the files it
-    replaces; re-running with the same events leaves the table unchanged.
+    Every run writes a new version in a folder of its own and builds on the
+    latest complete one, so earlier results stay readable and a run that
+    breaks off loses nothing; re-running with the same events changes no row.
     """
-    from churnlens.session import checkpoint_dir
-    path = f"{output_dir(spark)}/current_scores"
-    events = read_table(spark, folder, SCORES)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
-    merged = merge_scores(existing, events)
-    checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    root = f"{output_dir(spark)}/current_scores/{sha256(folder.encode()).hexdigest()[:16]}"
+    versions = complete_versions(spark, root)
+    merged = merge_scores(spark.read.parquet(versions[-1]) if versions else None, read_table(spark, folder, SCORES))
+    path = f"{root}/v{len(versions):09d}-{uuid4()}"
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -40,3 +40,14 @@ def output_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/churnlens"
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders under `root` whose write ended, in order of their names; none if `root` is not there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    folders = [f.getPath() for f in files.listStatus(path)]
+    return sorted(f.toString() for f in folders
+                  if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
