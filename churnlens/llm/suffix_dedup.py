@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +196,17 @@ def _runs(starts: DataFrame, width: int) -> DataFrame:
     return starts.repartition(PARTS, "part").mapInArrow(join, "id long, spans array<struct<start:int,end:int>>")
 
 
+def _joined(spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans (start, end) in order, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
 def remove_repeats(docs: DataFrame, width: int = 50, buckets: int = 4, megabytes: int = 64, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a string of `width` bytes that also starts in a document with a smaller id.
@@ -216,11 +228,9 @@ def remove_repeats(docs: DataFrame, width: int = 50, buckets: int = 4, megabytes
     with round_tables(spark) as store:
         own = store(rows.where("doc_id is not null").join(copies, "doc_id", "left_anti"))
         table = spark.sparkContext.broadcast(_repeated_names(own, width, megabytes))
-        found = [store(_copied_starts(own, table, width, b, buckets)) for b in range(buckets)]
-        starts = found[0]
-        for more in found[1:]:
-            starts = starts.unionByName(more)
-        spans = cut(_runs(starts, width))
+        # Runs of a bucket take far less room than its starts; runs of several buckets are joined document by document.
+        runs = reduce(DataFrame.unionByName, [store(_runs(_copied_starts(own, table, width, b, buckets), width)) for b in range(buckets)])
+        spans = cut(runs.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     whole = copies.select(F.col("doc_id").alias("id"), F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), F.lit(True).alias("whole"))
     spans = spans.withColumn("whole", F.lit(False)).unionByName(whole)
 
@@ -230,7 +240,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, buckets: int = 4, megabytes
                 part = batch.slice(at, 500)
                 out = []
                 for doc, text, runs, whole in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans", "whole"))):
-                    runs = [(0, len(text))] if whole and len(text) >= width else [(r["start"], r["end"]) for r in runs or ()]
+                    runs = [(0, len(text))] if whole and len(text) >= width else _joined(runs or [])
                     edges = [0, *(e for run in runs for e in run), len(text)]
                     kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     out.append((doc, len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept))
