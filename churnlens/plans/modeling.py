@@ -8,7 +8,6 @@ staging aggregation.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +24,7 @@ from churnlens.operators.sampling import stratified_folds as _folds
 from churnlens.operators.sampling import stratified_split as _split
 from churnlens.operators.scoring import risk_band
 from churnlens.plans.common import staged, with_staged
-from churnlens.session import checkpoint_dir, output_dir
-
-# Jobs that fit many models (five folds for each of four classifiers plus refits) use smaller
-# ensembles than the single-model fits; the logistic settings are unchanged.
-MULTI_FIT_SETTINGS = replace(Mo.DEFAULT_SETTINGS, trees=100, boost_rounds=100)
+from churnlens.session import checkpoint_dir, run_dir
 
 
 def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +95,7 @@ def fit_gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     return _importances("gradient_boosting", spark, folder)
 
 
-def _cv(train: DataFrame, settings=MULTI_FIT_SETTINGS):
+def _cv(train: DataFrame, settings=Mo.DEFAULT_SETTINGS):
     return Mo.cross_validate(_folds(train), C.MODEL_NAMES, settings)
 
 
@@ -111,7 +106,7 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
-def _comparison(train: DataFrame, test: DataFrame, settings=MULTI_FIT_SETTINGS):
+def _comparison(train: DataFrame, test: DataFrame, settings=Mo.DEFAULT_SETTINGS):
     # The full-training fits run side by side with the fold fits of cross-validation.
     with ThreadPoolExecutor(max_workers=len(C.MODEL_NAMES)) as pool:
         full = pool.map(lambda name: Mo.fit(train, name, settings), C.MODEL_NAMES)
@@ -134,8 +129,8 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validation and test metrics per model and the selected model; written as a table."""
     train, test = _train_test(spark, folder)
     table, _ = _comparison(train, test)
-    path = f"{output_dir(spark)}/model_comparison"
-    table.write.mode("overwrite").parquet(path)
+    path = run_dir(spark, "model_comparison")
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -248,20 +243,21 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     if not leak.first()["all_passed"]:
         raise RuntimeError("leakage checks failed: " + str([r.asDict() for r in leak.collect()]))
     table, cv_preds = _comparison(train, test)
-    out = output_dir(spark)
-    table.write.mode("overwrite").parquet(f"{out}/model_comparison")
-    chosen = spark.read.parquet(f"{out}/model_comparison").filter("selected").first()["model"]
+    path = run_dir(spark, "model_comparison")
+    table.write.parquet(path)
+    chosen = spark.read.parquet(path).filter("selected").first()["model"]
     train_oof = (cv_preds.filter(F.col("model") == chosen)
                  .join(st.select("customer_id", "monthly_charges"), "customer_id"))
     threshold = K.best_threshold(K.threshold_curve(train_oof)).first()["threshold"]
     data = _folds(st, salt="oof").checkpoint(eager=True)
-    preds = Mo.fold_predictions(data, chosen, MULTI_FIT_SETTINGS)
+    preds = Mo.fold_predictions(data, chosen)
     p = F.col("churn_probability")
     scores = preds.select("customer_id", F.col("churned").cast("int"), F.bround(p, 5).alias("churn_probability"),
                           risk_band(p).alias("risk_band"), (p >= F.lit(threshold)).alias("targeted"),
                           F.lit(chosen).alias("model_name"))
-    scores.write.mode("overwrite").parquet(f"{out}/model_scores")
-    result = spark.read.parquet(f"{out}/model_scores")
+    path = run_dir(spark, "model_scores")
+    scores.write.parquet(path)
+    result = spark.read.parquet(path)
     result.createOrReplaceTempView("model_scores")
     return result
 

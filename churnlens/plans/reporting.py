@@ -14,7 +14,7 @@ from churnlens.operators import tracing as N
 from churnlens.operators.evaluation import lift_gains
 from churnlens.plans.common import scored, staged
 from churnlens.plans.scoring import attach_scores
-from churnlens.session import output_dir
+from churnlens.session import output_dir, run_dir
 from churnlens.sources import sinks
 from churnlens.sources.tables import FACTS, REPORTS, read_table
 
@@ -29,7 +29,7 @@ SEGMENT_SCHEMA = T.StructType([
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the headline KPIs and the segment table as headed CSV; return the segment table read back."""
     st = staged(spark, folder)
-    out = f"{output_dir(spark)}/csv"
+    out = run_dir(spark, "csv")
     sinks.write_csv(S.headline_kpis(st), f"{out}/headline_kpis")
     sinks.write_csv(S.churn_by_segment(st), f"{out}/churn_by_segment")
     return sinks.read_csv(spark, f"{out}/churn_by_segment", SEGMENT_SCHEMA)
@@ -45,12 +45,12 @@ def bi_export(spark: SparkSession, folder: str) -> DataFrame:
         "lift": lift_gains(scored(spark, folder)),
         "survival": V.km_by_group(st),
     }
-    return sinks.export_datasets(spark, datasets, f"{output_dir(spark)}/bi")
+    return sinks.export_datasets(spark, datasets, run_dir(spark, "bi"))
 
 
 def curve_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Survival curves nested into JSON arrays per group, written and flattened back."""
-    path = f"{output_dir(spark)}/km_curves_json"
+    path = run_dir(spark, "km_curves_json")
     sinks.write_curves_json(V.km_by_group(staged(spark, folder)), path)
     return sinks.read_curves_json(spark, path)
 
@@ -64,7 +64,7 @@ def facts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_numeric_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Current facts nested as one JSON document per section and read back as numeric leaves."""
-    path = f"{output_dir(spark)}/facts_json"
+    path = run_dir(spark, "facts_json")
     sinks.write_facts_json(sinks.current_facts(read_table(spark, folder, FACTS)), path)
     return sinks.numeric_leaves(spark, path)
 

@@ -14,7 +14,7 @@ from churnlens.operators import evaluation as E
 from churnlens.operators.sampling import stratified_split
 from churnlens.operators.scoring import ATTACH_COLUMNS, merge_scores, score_table as _score_table
 from churnlens.plans.common import STAGED_SQL, scored, scores, staged, with_scored
-from churnlens.session import complete_versions, output_dir
+from churnlens.session import complete_versions, output_dir, run_dir
 from churnlens.sources.tables import SCENARIOS, SCORES, read_table
 
 
@@ -40,8 +40,8 @@ def scores_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_table(spark: SparkSession, folder: str) -> DataFrame:
     """Champion scores stored to 5 decimals with band and target flag; written under the output folder."""
-    path = f"{output_dir(spark)}/score_table"
-    _score_table(scores(spark, folder)).write.mode("overwrite").parquet(path)
+    path = run_dir(spark, "score_table")
+    _score_table(scores(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 

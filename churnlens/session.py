@@ -6,6 +6,8 @@ shared storage; nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "churnlens.output.dir"
@@ -42,6 +44,11 @@ def output_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/churnlens"
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's output `name`, so that results of earlier runs stay readable."""
+    return f"{output_dir(spark)}/{name}/{uuid4()}"
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Folders under `root` whose write ended, in order of their names; none if `root` is not there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from churnlens.operators.cleaning import stage_customers
-from churnlens.plans import analysis, quality, scoring, segments
+from churnlens.plans import analysis, quality, reporting, scoring, segments
 from churnlens.plans.common import raw_extract, staged
 
 
@@ -58,3 +58,12 @@ def test_published_tables_answer_sql(spark, small_dir):
     assert n == listing["staged_customers"]["rows"] == staged(spark, small_dir).count()
     joined = spark.sql("SELECT COUNT(*) AS n FROM scored_customers s JOIN staged_customers c USING (customer_id)")
     assert joined.first()["n"] == listing["scored_customers"]["rows"]
+
+
+@pytest.mark.parametrize("job", [quality.warehouse_stage, scoring.score_table, reporting.csv_export,
+                                 reporting.curve_json_roundtrip])
+def test_a_later_run_leaves_earlier_results_readable(spark, small_dir, sf_dir, job):
+    first = job(spark, small_dir)
+    rows = first.count()
+    job(spark, sf_dir)
+    assert first.count() == rows == job(spark, small_dir).count()
