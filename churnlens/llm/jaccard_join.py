@@ -2,7 +2,7 @@
 
 Shingles are hashed into groups. Two sets that are similar enough differ in
 fewer shingles than there are groups, so they agree on a whole group, and only
-such pairs meet. The number of shingles by group is a point; the summed minima
+such pairs meet; long sets must agree on many. The number of shingles by group is a point; the summed minima
 of two points bound the overlap, and boxes around points, packed as the leaves
 of an R-tree, bound it for many pairs at once. Surviving pairs are compared
 shingle by shingle.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import kernel
@@ -173,6 +173,17 @@ def _may_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, percent: int) -> np.n
     return np.minimum(a, b).sum(-1, dtype=np.int64) * (100 + percent) >= n * percent
 
 
+def _enough_keys(percent: int) -> Column:
+    """Whether sets with `n` shingles together agree on enough groups (`keys`) to be similar.
+
+    Similar sets differ in fewer shingles than there are groups. Hashes deal
+    these out, so over a fifth of the groups stay equal on average. With 400
+    groups or more, a twentieth is missed less often than hashes collide.
+    """
+    differ = F.col("n") * (100 - percent) / (100 + percent)
+    return F.col("keys") >= F.when(differ >= 400, differ / 20).otherwise(1)
+
+
 def _points(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, COORDINATES)
 
@@ -222,8 +233,9 @@ def _cross_pairs(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, perce
                 found += [(x + a, y + a) for x, y in _pairs_in_block(points[part], sizes[part], groups[part], percent)]
             a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
             low, high = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
-            both = np.unique(np.stack([low, high], 1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["a", "b"])
+            both, at, keys = np.unique(np.stack([low, high], 1), axis=0, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy()),
+                                               pa.array((sizes[a] + sizes[b])[at]), pa.array(keys)], ["a", "b", "n", "keys"])
 
         held = None
         for batch in batches:
@@ -237,7 +249,8 @@ def _cross_pairs(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, perce
         if held is not None and held.num_rows:
             yield pairs(held)
 
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+    return (dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long, n long, keys long")
+            .groupBy("a", "b").agg(F.max("n").alias("n"), F.sum("keys").alias("keys")).where(_enough_keys(percent)).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -292,8 +305,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     meetings = cut(_meetings(rows, words, percent))
     met = meetings.join(meetings.groupBy("node").agg(F.count(F.lit(1)).alias("keys")), "node")
     centres = met.groupBy("key").agg(F.max(F.struct("keys", "node"))["node"].alias("a"))
-    stars = _allowed(meetings.join(centres, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct(),
-                     nodes, percent)
+    stars = _allowed(meetings.join(centres, "key").where("a <> node").groupBy("a", F.col("node").alias("b"))
+                     .agg(F.count(F.lit(1)).alias("keys")), nodes, percent)
     links = _verified(stars, rows, nodes, words, percent)
     joined = components(links)
     links = _verified(_cross_pairs(meetings, nodes, joined, percent), rows, nodes, words, percent).unionByName(links)
@@ -308,7 +321,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
 
 
 def _allowed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose points allow enough overlap."""
+    """The pairs (a, b, keys) that agree on enough groups and whose points allow enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -318,5 +331,5 @@ def _allowed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     one = nodes.select(F.col("node").alias("a"), F.col("n").alias("_n"), F.col("point").alias("x"))
     two = nodes.select(F.col("node").alias("b"), F.col("n").alias("_m"), F.col("point").alias("y"))
-    return (pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("_n") + F.col("_m")).alias("n"), "x", "y")
-            .mapInArrow(run, "a long, b long"))
+    return (pairs.join(one, "a").join(two, "b").select("a", "b", "keys", (F.col("_n") + F.col("_m")).alias("n"), "x", "y")
+            .where(_enough_keys(percent)).mapInArrow(run, "a long, b long"))

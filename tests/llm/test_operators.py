@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -109,6 +110,22 @@ def test_similarity_join_finds_every_link(docs, texts, words, percent):
     assert {k: (r.n_shingles, r.component_id) for k, r in rows.items()} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_similarity_join_judges_long_texts_at_the_threshold(spark):
+    rng = random.Random(1)
+    base = [f"w{rng.randint(0, 10**9)}" for _ in range(6000)]
+
+    def changed(n):
+        return [f"c{k}" if k % (6000 // n) == 0 else w for k, w in enumerate(base)]
+
+    passage = [f"p{k}" for k in range(5400)] + base[:600]
+    texts = [base, changed(125), changed(150), passage]  # 125 changes leave 0.81 of all shingles in common, 150 leave 0.78
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {k: r.component_id for k, r in by_id(jaccard_join.similar_groups(docs)).items()}
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    linked = [len(sets[0] & s) >= 0.8 * len(sets[0] | s) for s in sets]
+    assert linked == [True, True, False, False] and found == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_chunks_catch_a_long_shared_passage_and_leave_the_rest(docs, texts):
     rows = by_id(chunk_dedup.dedup_passages(docs))
     assert rows[19].n_removed > 300 and rows[19].text.startswith("other start")
