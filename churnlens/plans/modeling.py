@@ -76,33 +76,33 @@ def fit_logistic_balanced(spark: SparkSession, folder: str) -> DataFrame:
     return Mo.coefficients(Mo.fit(train, "logistic_balanced"))
 
 
-def _importances(name: str, spark: SparkSession, folder: str) -> DataFrame:
+def _importances(name: str, spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     train, test = _train_test(spark, folder)
-    m = Mo.fit(train, name)
+    m = Mo.fit(train, name, settings)
     auc = ranking_summary(m.score(test)).first()["auc"]
     rows = [(n, float(v)) for n, v in zip(m.encoder.names(), m.model.featureImportances.toArray())]
     out = spark.createDataFrame(rows, "feature_name string, importance double")
     return out.withColumn("test_auc", F.lit(auc).cast("double"))
 
 
-def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     """Random forest (500 trees, min 5 rows per leaf, sqrt features): importances and test AUC."""
-    return _importances("random_forest", spark, folder)
+    return _importances("random_forest", spark, folder, settings)
 
 
-def fit_gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
+def fit_gradient_boosting(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     """Gradient-boosted trees (300 rounds, step 0.05): importances and test AUC."""
-    return _importances("gradient_boosting", spark, folder)
+    return _importances("gradient_boosting", spark, folder, settings)
 
 
 def _cv(train: DataFrame, settings=Mo.DEFAULT_SETTINGS):
     return Mo.cross_validate(_folds(train), C.MODEL_NAMES, settings)
 
 
-def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     """Five-fold cross-validated AUC (mean, population sd) and average precision per model."""
     train, _ = _train_test(spark, folder)
-    summary, _ = _cv(train)
+    summary, _ = _cv(train, settings)
     return summary
 
 
@@ -125,10 +125,10 @@ def _comparison(train: DataFrame, test: DataFrame, settings=Mo.DEFAULT_SETTINGS)
                       "precision_at_0_5", "recall_at_0_5", "f1_at_0_5", "brier", "selected"), preds
 
 
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     """Cross-validation and test metrics per model and the selected model; written as a table."""
     train, test = _train_test(spark, folder)
-    table, _ = _comparison(train, test)
+    table, _ = _comparison(train, test, settings)
     path = run_dir(spark, "model_comparison")
     table.write.parquet(path)
     return spark.read.parquet(path)
@@ -229,7 +229,7 @@ def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10)
         F.stddev_pop("auc").alias("importance_sd"), F.count(F.lit(1)).alias("repeats"))
 
 
-def model_build(spark: SparkSession, folder: str) -> DataFrame:
+def model_build(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
     """Whole modelling job: compare, select, score everyone out-of-fold, choose a threshold, publish.
 
     Writes the comparison table and the score table under the output folder,
@@ -242,7 +242,7 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     leak = _leakage(spark, split, st)
     if not leak.first()["all_passed"]:
         raise RuntimeError("leakage checks failed: " + str([r.asDict() for r in leak.collect()]))
-    table, cv_preds = _comparison(train, test)
+    table, cv_preds = _comparison(train, test, settings)
     path = run_dir(spark, "model_comparison")
     table.write.parquet(path)
     chosen = spark.read.parquet(path).filter("selected").first()["model"]
@@ -250,8 +250,8 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
                  .join(st.select("customer_id", "monthly_charges"), "customer_id"))
     threshold = K.best_threshold(K.threshold_curve(train_oof)).first()["threshold"]
     data = _folds(st, salt="oof").checkpoint(eager=True)
-    preds = Mo.fold_predictions(data, chosen)
-    p = F.col("churn_probability")
+    preds = Mo.fold_predictions(data, chosen, settings)
+    p =F.col("churn_probability")
     scores = preds.select("customer_id", F.col("churned").cast("int"), F.bround(p, 5).alias("churn_probability"),
                           risk_band(p).alias("risk_band"), (p >= F.lit(threshold)).alias("targeted"),
                           F.lit(chosen).alias("model_name"))
