@@ -2,8 +2,10 @@
 
 The filter keeps how often words and word pairs occur, as levels that double:
 an n-gram of level k is stored once for each level up to k, and a count is read
-back by asking for level after level until one is missing. Its size is a
-parameter and no more, so it can be sent to every worker whatever the corpus.
+back by asking for level after level until one is missing. Its size follows the
+number of entries, so that answers are as good for a large corpus as for a small
+one. A worker holds a limited range of it at a time and goes through the ranges
+one by one.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,13 @@ from churnlens.llm.staging import cut
 U64 = np.uint64
 END = U64(0x5851F42D4C957F2D)  # stands for the end of a text
 PROBES = 4
+#: Bits for each entry; with four probes, fewer than one in a hundred missing entries seem to be there.
+ENTRY_BITS = 12
 MAX_LEVEL = 60
-#: Tasks that merge counts; each fills a part of the filter of its own.
+#: Tasks that merge counts; each fills pieces of the filter of its own.
 PARTS = 64
+#: Tokens looked up together when the filter has several ranges, each of which is loaded once for them.
+LOOKUP = 3_000_000
 
 
 def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,50 +66,82 @@ def _counted(values: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.nd
 
 
 class CountFilter:
-    """A Bloom filter of (n-gram, level). The first bits of an n-gram's hash choose the part that holds it."""
+    """A Bloom filter of (n-gram, level) in pieces; each piece holds the n-grams from its first one to the next piece's.
 
-    def __init__(self, bits: np.ndarray, least: int):
-        self.bits, self.least = bits, least
+    `pieces` has a row for each piece: its first n-gram, its range, and its place and size there in bytes.
+    """
+
+    def __init__(self, ranges: list[Broadcast], pieces: list[tuple[int, int, int, int]], least: int):
+        self.ranges, self.least = ranges, least
+        self.firsts, self.range_of, self.base, self.size = (
+            np.array(c, t) for c, t in zip(zip(*sorted(pieces)) if pieces else [()] * 4, (U64, np.int64, np.int64, U64)))
 
     @staticmethod
-    def places(grams: np.ndarray, level: int, part_bits: int) -> Iterator[np.ndarray]:
-        """For each probe, the bit of each n-gram inside its part."""
+    def places(grams: np.ndarray, level: int, piece_bits: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+        """For each probe, the bit of each n-gram inside its piece."""
         h = kernel.mix(grams + U64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-        step = (h >> U64(32)) | U64(1)
+        step = (h << U64(32)) | U64(1)
         for _ in range(PROBES):
-            yield h & U64(part_bits - 1)
+            yield ((h >> U64(32)) * piece_bits) >> U64(32)
             h = h + step
 
     @staticmethod
-    def filled(grams: np.ndarray, counts: np.ndarray, least: int, part_bits: int) -> bytes:
-        """One part with all n-grams that occur at least `least` times."""
-        flags = np.zeros(part_bits, bool)
-        levels = np.zeros(len(grams), np.int64)
-        levels[counts >= least] = np.log2(counts[counts >= least] / least).astype(np.int64) + 1
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in CountFilter.places(grams[levels >= level], level, part_bits):
-                flags[at] = True
-        return np.packbits(flags, bitorder="little").tobytes()
+    def filled(grams: np.ndarray, counts: np.ndarray, least: int, most_bytes: int) -> Iterator[tuple[int, bytes]]:
+        """Pieces of up to about `most_bytes` with all n-grams, given in order, that occur at least `least` times."""
+        grams, counts = grams[counts >= least], counts[counts >= least]
+        levels = np.log2(counts / least).astype(np.int64) + 1
+        entries = np.cumsum(levels)
+        edges = np.searchsorted(entries, np.arange(0, entries[-1] if len(entries) else 0, most_bytes * 8 // ENTRY_BITS), "right")
+        for a, b in zip(edges, [*edges[1:], len(grams)]):
+            if b > a:
+                own, depth = grams[a:b], levels[a:b]
+                flags = np.zeros(-(-int(depth.sum()) * ENTRY_BITS // 64) * 64, bool)
+                for level in range(1, int(depth.max()) + 1):
+                    for at in CountFilter.places(own[depth >= level], level, U64(len(flags))):
+                        flags[at] = True
+                yield int(own[0]), np.packbits(flags, bitorder="little").tobytes()
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """About how often each n-gram occurs: the middle of its level, 0 if it isn't stored."""
-        part_bytes = len(self.bits) // PARTS
-        base = ((grams >> U64(58)) * U64(part_bytes)).astype(np.int64)
         found = np.zeros(len(grams), np.int64)
-        left = np.arange(len(grams))
-        for level in range(1, MAX_LEVEL + 1):
-            there = np.ones(len(left), bool)
-            for at in self.places(grams[left], level, part_bytes * 8):
-                there &= (self.bits[base[left] + (at >> U64(3)).astype(np.int64)] >> (at & U64(7)).astype(np.uint8) & 1) > 0
-            left = left[there]
-            if not len(left):
-                break
-            found[left] = level
-        return np.where(found > 0, self.least * 1.5 * 2.0 ** (found - 1), 0.0)
+        if self.ranges:
+            piece = np.maximum(np.searchsorted(self.firsts, grams, "right") - 1, 0)
+        for k, sent in enumerate(self.ranges):
+            bits = sent.value
+            left = np.flatnonzero(self.range_of[piece] == k)
+            for level in range(1, MAX_LEVEL + 1):
+                base, size = self.base[piece[left]], self.size[piece[left]] * U64(8)
+                there = np.ones(len(left), bool)
+                for at in self.places(grams[left], level, size):
+                    there &= (bits[base + (at >> U64(3)).astype(np.int64)] >> (at & U64(7)).astype(np.uint8) & 1) > 0
+                left = left[there]
+                if not len(left):
+                    break
+                found[left] = level
+            if len(self.ranges) > 1 and "_path" in vars(sent):
+                vars(sent).pop("_value", None)  # a worker keeps what it has loaded; the next use loads it again
+        return np.where(found > 0, (self.least * 3 * 2.0 ** (found - 1) - 1) / 2, 0.0)
+
+
+def load_filter(pieces: DataFrame, least: int, megabytes: int) -> CountFilter:
+    """Send the pieces (first, bits) to the workers in ranges of up to `megabytes`; the driver holds one range at a time."""
+    context = pieces.sparkSession.sparkContext
+    ranges: list[Broadcast] = []
+    index, held, size = [], [], 0
+    for row in pieces.toLocalIterator():
+        if held and size + len(row["bits"]) > megabytes << 20:
+            ranges.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
+            held, size = [], 0
+        index.append((row["first"] % (1 << 64), len(ranges), size, len(row["bits"])))
+        held.append(row["bits"])
+        size += len(row["bits"])
+    if held:
+        ranges.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
+    return CountFilter(ranges, index, least)
 
 
 def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_000_000) -> DataFrame:
-    """Count all words and word pairs of the column `text`: rows (gram, n) for words, (part, bits) for the filter.
+    """Count all words and word pairs of the column `text`: rows (gram, n) for words, (first, bits) for pieces of the filter.
 
     Tasks count what they read before anything moves. One moved row holds a
     sorted run of hashes, and a part is a range of hashes, so no n-gram, however
@@ -141,8 +180,8 @@ def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_0
             for row in batch.to_pylist():
                 held.setdefault(row["part"], {1: [], 2: []})[row["kind"]].append(
                     (np.frombuffer(row["grams"], U64), np.frombuffer(row["sizes"], np.uint32)))
-        schema = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("part", pa.int32()), ("bits", pa.binary())])
-        for part, kinds in held.items():
+        schema = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("first", pa.int64()), ("bits", pa.binary())])
+        for kinds in held.values():
             stored = []
             for kind, runs in kinds.items():
                 if runs:
@@ -153,14 +192,16 @@ def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_0
                         some = grams[at : at + 100_000].view(np.int64)
                         none = pa.nulls(len(some))
                         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sizes[at : at + 100_000]),
-                                                          none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
+                                                          none.cast(pa.int64()), none.cast(pa.binary())], schema=schema)
                     stored.append((grams[sizes >= least], sizes[sizes >= least]))
             grams, sizes = (np.concatenate(x) for x in zip(*stored))
-            bits = CountFilter.filled(grams, sizes, least, megabytes * (8 << 20) // PARTS)
-            yield pa.RecordBatch.from_pylist([{"gram": None, "n": None, "part": part, "bits": bits}], schema=schema)
+            order = np.argsort(grams, kind="stable")
+            for first, bits in CountFilter.filled(grams[order], sizes[order], least, megabytes << 17):
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                                                  pa.array(np.array([first], U64).view(np.int64)), pa.array([bits])], schema=schema)
 
     packed = docs.select("text").mapInArrow(count, "part int, kind int, grams binary, sizes binary")
-    return packed.repartition(PARTS, "part").mapInArrow(merge, "gram long, n long, part int, bits binary")
+    return packed.repartition(PARTS, "part").mapInArrow(merge, "gram long, n long, first long, bits binary")
 
 
 def score_texts(docs: DataFrame, held_out, least: int = 2, megabytes: int = 64, common: int = 1 << 18,
@@ -177,9 +218,8 @@ def score_texts(docs: DataFrame, held_out, least: int = 2, megabytes: int = 64,
     added. The `common` most frequent words travel with the filter, and the
     others meet their counts in a join.
 
-    Rows repeated under one id give one row with their mean. `megabytes` is the
-    size of the filter, a power of two; a larger corpus fills it further and
-    blurs rare counts, so it should grow with the vocabulary.
+    Rows repeated under one id give one row with their mean. `megabytes` is how
+    much of the filter a worker holds at a time; it changes no result.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
     """
@@ -188,38 +228,50 @@ def score_texts(docs: DataFrame, held_out, least: int = 2, megabytes: int = 64,
     learnt = cut(learn(rows.where("not held_out"), least, megabytes))
     exact = learnt.where("gram is not null").select("gram", "n")
     total = exact.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("n").alias("v")).first()
-    bits = np.zeros((PARTS, megabytes * (1 << 20) // PARTS), np.uint8)
-    for row in learnt.where("bits is not null").select("part", "bits").toLocalIterator():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    model = load_filter(learnt.where("bits is not null").select("first", "bits"), least, megabytes)
     top = exact.orderBy(F.desc("n"), "gram").limit(common).toPandas().sort_values("gram")
-    sent = docs.sparkSession.sparkContext.broadcast(
-        (bits.ravel(), top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    sent = docs.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    rarest = float(top["n"].min()) if total["v"] > common else 0.5  # no other word occurs more often
     whole = total["n"] + total["v"] + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags, words, sizes = sent.value
-        model = CountFilter(flags, least)
+        words, sizes = sent.value
         words, sizes = np.append(words, np.iinfo(np.int64).max), np.append(sizes, 0)
-        for batch in batches:
-            for row, data, bounds in kernel.blocks(batch.column("text")):
-                tokens, edges = token_hashes(data, bounds)
-                at = np.searchsorted(words[:-1], tokens.view(np.int64))
-                known = words[at] == tokens.view(np.int64)
-                exact_n = np.where(known, sizes[at], 0)
+        held: list[tuple] = []
+        size = 0
+
+        def out():
+            grams = [g for _, tokens, edges, _, known in held for g in (tokens[~known], pair_hashes(tokens, edges))]
+            found = np.split(model.counts(np.concatenate(grams)), np.cumsum([len(g) for g in grams])[:-1])
+            for (part, tokens, edges, exact_n, known), others, pairs in zip(held, found[::2], found[1::2]):
                 rough = exact_n.astype(float)
-                rough[~known] = np.maximum(model.counts(tokens[~known]), 0.5)
+                rough[~known] = np.clip(others, 0.5, rarest)
                 before = np.empty_like(rough)
                 before[1:] = rough[:-1]
                 before[edges[:-1]] = rough[edges[1:] - 1]  # a text follows the end of another
-                pairs = np.minimum(model.counts(pair_hashes(tokens, edges)), np.minimum(before, rough))
+                pairs = np.minimum(pairs, np.minimum(before, rough))
                 chance = (pairs + prior * (rough + 1) / whole) / (before + prior)
                 sums = [np.add.reduceat(x, edges[:-1]) for x in (np.log10(exact_n + 1), np.log10(chance), known.astype(np.int64))]
                 rare = np.concatenate([np.zeros(1, np.int64), np.cumsum(~known)])[edges]
-                part = batch.slice(row, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(edges)), *map(pa.array, sums),
                      pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known].view(np.int64)))],
                     ["doc_id", "held_out", "n_tokens", "base", "score", "n_known", "rare"])
+            held.clear()
+
+        for batch in batches:
+            for row, data, bounds in kernel.blocks(batch.column("text")):
+                tokens, edges = token_hashes(data, bounds)
+                at = np.searchsorted(words[:-1], tokens.view(np.int64))
+                known = words[at] == tokens.view(np.int64)
+                held.append((batch.select(["doc_id", "held_out"]).slice(row, len(bounds) - 1), tokens, edges,
+                             np.where(known, sizes[at], 0), known))
+                size += len(tokens)
+                if len(model.ranges) < 2 or size >= LOOKUP:
+                    yield from out()
+                    size = 0
+        if held:
+            yield from out()
 
     scored = cut(rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, base double, score double, "
                                         "n_known long, rare array<long>"))

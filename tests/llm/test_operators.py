@@ -145,6 +145,22 @@ def test_word_scores_are_exact_and_pairs_help(docs, texts):
         assert rows[k].score < 0
 
 
+def test_pair_scores_stay_right_when_the_filter_outgrows_a_worker(spark):
+    rng = np.random.default_rng(4)
+    drawn = rng.integers(0, 4096, (2001, 500))  # numbers stand for words; all but the last text come twice
+    rows = [(k, " ".join(map(str, t))) for k, t in enumerate([*drawn.tolist(), *drawn[:-1].tolist()])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = by_id(lm_scoring.score_texts(docs, F.col("doc_id") == 2000, megabytes=1))[2000].score
+    END = 4096
+    train = np.hstack([np.full((2000, 1), END), drawn[:-1], np.full((2000, 1), END)])
+    words = 2 * np.bincount(train[:, 1:].ravel())
+    pairs = Counter((train[:, :-1] * 5000 + train[:, 1:]).ravel().tolist())
+    text, whole = [END, *drawn[-1].tolist(), END], words.sum() + 4097 + 1
+    expected = sum(math.log10((2 * pairs[a * 5000 + b] + 2000 * (words[b] + 1) / whole) / (words[a] + 2000))
+                   for a, b in zip(text, text[1:]))
+    assert found == pytest.approx(expected, rel=0.005)
+
+
 def test_quality_learns_repetition(spark):
     good = [(k, " ".join(f"w{k * j % 97}" for j in range(1, 60)), 1) for k in range(1, 150)]
     junk = [(k, f"w{k} " * 60, 0) for k in range(150, 300)]
