@@ -71,8 +71,8 @@ class CountFilter:
     `pieces` has a row for each piece: its first n-gram, its range, and its place and size there in bytes.
     """
 
-    def __init__(self, ranges: list[Broadcast], pieces: list[tuple[int, int, int, int]], least: int):
-        self.ranges, self.least = ranges, least
+    def __init__(self, ranges: list[Broadcast], pieces: list[tuple[int, int, int, int]]):
+        self.ranges = ranges
         self.firsts, self.range_of, self.base, self.size = (
             np.array(c, t) for c, t in zip(zip(*sorted(pieces)) if pieces else [()] * 4, (U64, np.int64, np.int64, U64)))
 
@@ -86,10 +86,9 @@ class CountFilter:
             h = h + step
 
     @staticmethod
-    def filled(grams: np.ndarray, counts: np.ndarray, least: int, most_bytes: int) -> Iterator[tuple[int, bytes]]:
-        """Pieces of up to about `most_bytes` with all n-grams, given in order, that occur at least `least` times."""
-        grams, counts = grams[counts >= least], counts[counts >= least]
-        levels = np.log2(counts / least).astype(np.int64) + 1
+    def filled(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> Iterator[tuple[int, bytes]]:
+        """Pieces of up to about `most_bytes` with all n-grams, given in order."""
+        levels = np.log2(counts).astype(np.int64) + 1
         entries = np.cumsum(levels)
         edges = np.searchsorted(entries, np.arange(0, entries[-1] if len(entries) else 0, most_bytes * 8 // ENTRY_BITS), "right")
         for a, b in zip(edges, [*edges[1:], len(grams)]):
@@ -120,10 +119,10 @@ class CountFilter:
                 found[left] = level
             if len(self.ranges) > 1 and "_path" in vars(sent):
                 vars(sent).pop("_value", None)  # a worker keeps what it has loaded; the next use loads it again
-        return np.where(found > 0, (self.least * 3 * 2.0 ** (found - 1) - 1) / 2, 0.0)
+        return np.where(found > 0, (3 * 2.0 ** (found - 1) - 1) / 2, 0.0)
 
 
-def load_filter(pieces: DataFrame, least: int, megabytes: int) -> CountFilter:
+def load_filter(pieces: DataFrame, megabytes: int) -> CountFilter:
     """Send the pieces (first, bits) to the workers in ranges of up to `megabytes`; the driver holds one range at a time."""
     context = pieces.sparkSession.sparkContext
     ranges: list[Broadcast] = []
@@ -137,10 +136,10 @@ def load_filter(pieces: DataFrame, least: int, megabytes: int) -> CountFilter:
         size += len(row["bits"])
     if held:
         ranges.append(context.broadcast(np.frombuffer(b"".join(held), np.uint8)))
-    return CountFilter(ranges, index, least)
+    return CountFilter(ranges, index)
 
 
-def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_000_000) -> DataFrame:
+def learn(docs: DataFrame, megabytes: int = 64, flush: int = 6_000_000) -> DataFrame:
     """Count all words and word pairs of the column `text`: rows (gram, n) for words, (first, bits) for pieces of the filter.
 
     Tasks count what they read before anything moves. One moved row holds a
@@ -193,10 +192,10 @@ def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_0
                         none = pa.nulls(len(some))
                         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sizes[at : at + 100_000]),
                                                           none.cast(pa.int64()), none.cast(pa.binary())], schema=schema)
-                    stored.append((grams[sizes >= least], sizes[sizes >= least]))
+                    stored.append((grams, sizes))
             grams, sizes = (np.concatenate(x) for x in zip(*stored))
             order = np.argsort(grams, kind="stable")
-            for first, bits in CountFilter.filled(grams[order], sizes[order], least, megabytes << 17):
+            for first, bits in CountFilter.filled(grams[order], sizes[order], megabytes << 17):
                 yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
                                                   pa.array(np.array([first], U64).view(np.int64)), pa.array([bits])], schema=schema)
 
@@ -204,8 +203,8 @@ def learn(docs: DataFrame, least: int = 2, megabytes: int = 64, flush: int = 6_0
     return packed.repartition(PARTS, "part").mapInArrow(merge, "gram long, n long, first long, bits binary")
 
 
-def score_texts(docs: DataFrame, held_out, least: int = 2, megabytes: int = 64, common: int = 1 << 18,
-                prior: float = 2000.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out, megabytes: int = 64, common: int = 1 << 18, prior: float = 2000.0,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a word-pair model and by word frequency, learning from rows where `held_out` is false.
 
     Tokens are the words of the text, split at spaces and the controls from tab
@@ -225,10 +224,10 @@ def score_texts(docs: DataFrame, held_out, least: int = 2, megabytes: int = 64,
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    learnt = cut(learn(rows.where("not held_out"), least, megabytes))
+    learnt = cut(learn(rows.where("not held_out"), megabytes))
     exact = learnt.where("gram is not null").select("gram", "n")
     total = exact.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("n").alias("v")).first()
-    model = load_filter(learnt.where("bits is not null").select("first", "bits"), least, megabytes)
+    model = load_filter(learnt.where("bits is not null").select("first", "bits"), megabytes)
     top = exact.orderBy(F.desc("n"), "gram").limit(common).toPandas().sort_values("gram")
     sent = docs.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
     rarest = float(top["n"].min()) if total["v"] > common else 0.5  # no other word occurs more often

@@ -145,6 +145,15 @@ def test_word_scores_are_exact_and_pairs_help(docs, texts):
         assert rows[k].score < 0
 
 
+def test_a_pair_seen_once_counts(spark):
+    rows = [(0, "red fox"), (1, "fox red"), (2, "red fox")]
+    found = by_id(lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0,
+                                         megabytes=1, prior=1.0))
+    # red, fox and the end occur once each: all three pairs of the same text are known, and none of the turned one
+    assert found[2].score == pytest.approx(3 * math.log10((1 + 2 / 7) / 2))
+    assert found[1].score == pytest.approx(3 * math.log10((0 + 2 / 7) / 2))
+
+
 def test_pair_scores_stay_right_when_the_filter_outgrows_a_worker(spark):
     rng = np.random.default_rng(4)
     drawn = rng.integers(0, 4096, (2001, 500))  # numbers stand for words; all but the last text come twice
