@@ -11,6 +11,7 @@ touches a few thousand runs however many documents there are.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -19,6 +20,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack as pack_ids
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,21 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _OTHER_BLANK = re.compile("[\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
+class Ranks(NamedTuple):
+    """A rank file's content, and the tokens added to it, which stand for themselves wherever a text holds them."""
+
+    merges: bytes
+    added: tuple[tuple[str, int], ...]
+
+
 class TextIds:
     """Token ids of texts by byte-level BPE, worked out once for each word between two spaces."""
 
-    def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines())
+    def __init__(self, ranks: Ranks):
+        pairs = (line.split() for line in ranks.merges.splitlines())
+        self.added = {token: pack_ids("<I", number) for token, number in ranks.added}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(longest_first)})") if self.added else None
         self.encoding = tiktoken.Encoding("texts", pat_str=WORDS, special_tokens={},
                                           mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs})
         self.words = Memo(lambda word: self._ids(" " + word))
@@ -50,7 +62,14 @@ class TextIds:
         return pack_ids(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers.
+        """Ids as little-endian unsigned 32-bit integers; added tokens part a text into texts of their own."""
+        if self.marks is None or not self.marks.search(text):
+            return self._encode_plain(text)
+        return b"".join(self.added[part] if k % 2 else self._encode_plain(part)
+                        for k, part in enumerate(self.marks.split(text)))
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens.
 
         No token holds a space behind another character, so single spaces part
         a text into words with ids of their own. Texts with other white space
@@ -63,17 +82,18 @@ class TextIds:
 
 
 @lru_cache(maxsize=2)
-def _text_ids(ranks: bytes) -> TextIds:
+def _text_ids(ranks: Ranks) -> TextIds:
     return TextIds(ranks)
 
 
-def read_ranks(path: str | None = None) -> bytes:
-    """A rank file's content; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def read_ranks(path: str | None = None) -> Ranks:
+    """A rank file and the added tokens of the .json file beside it; by default byte_bpe_50k in the folder TOKENIZER_DIR."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as merges, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+        return Ranks(merges.read(), tuple((t["content"], t["id"]) for t in json.load(tokenizer)["added_tokens"]))
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, length: int = 1024, end_id: int = 2, with_ids: bool = False,
+def token_pieces(docs: DataFrame, ranks: Ranks, length: int = 1024, end_id: int = 2, with_ids: bool = False,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ids and an end id, cut into pieces of `length` if longer; the first piece takes the rest.
 
@@ -161,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                     "offset"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, id_col: str = "doc_id",
+def pack_documents(docs: DataFrame, ranks: Ranks, capacity: int = 1024, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Tokenise and pack whole documents: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 

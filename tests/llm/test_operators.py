@@ -62,7 +62,11 @@ def test_pieces_match_the_library_and_decode_back(docs, texts):
         assert row.text == library.decode(ids)
 
 
-def test_packing_keeps_every_id_and_overlaps_nothing(docs, texts):
+def test_packing_keeps_every_id_and_overlaps_nothing(spark, docs, texts):
+    # Made up for the test: a text that holds the end mark of the vocabulary, whole and broken off.
+    marked = {100: "one<|endoftext|> two  <|endoftext|><|endoftext|>\n three <|endoftext"}
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(marked.items()), "doc_id long, text string"))
+    texts = texts | marked
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack(packing.token_pieces(docs, packing.read_ranks(), 64, with_ids=True), 64).collect()
     for k, t in texts.items():
