@@ -29,13 +29,16 @@ Y, KEY = "churned", "customer_id"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Hyper-parameters of the four classifiers (defaults follow the published setup)."""
+    """Hyper-parameters of the four classifiers (defaults follow the published setup).
+
+    Forest trees end where a leaf would hold fewer than `min_leaf` rows; `tree_depth` is the most that MLlib allows.
+    """
 
     c: float = 1.0
     max_iter: int = 5000
     tol: float = 1e-7
     trees: int = 500
-    tree_depth: int = 10
+    tree_depth: int = 30
     min_leaf: int = 5
     boost_rounds: int = 300
     boost_step: float = 0.05

@@ -22,6 +22,11 @@ def test_tree_importances_share_one_whole(spark, small_dir, job):
     assert 0.6 < rows[0].test_auc < 1
 
 
+def test_forest_trees_grow_until_their_leaves_are_small(spark, small_dir):
+    trees = Mo.fit(staged(spark, small_dir), "random_forest", Mo.ModelSettings(trees=5)).model.trees
+    assert 10 < max(t.depth for t in trees) < 30
+
+
 def test_a_fold_is_scored_without_its_own_labels(spark, small_dir):
     data = stratified_folds(staged(spark, small_dir)).checkpoint()
     flipped = data.withColumn("churned", F.when(F.col("fold") == 0, 1 - F.col("churned")).otherwise(F.col("churned")))
