@@ -27,6 +27,19 @@ def test_only_free_standing_numbers_count(spark):
     assert found == [(0, "1,234.5"), (0, "99"), (0, "−3"), (0, "7"), (1, "5"), (1, "26.6"), (1, "11")]
 
 
+def test_numbers_count_beside_units_and_signs(spark):
+    texts = {"$74.44/month, 26.5%-42%, a 12-month plan": ["74.44", "26.5", "42", "12"],
+             "1,869/7,043 or $1.67M/yr, $35-70, 13–24 and -5.5%": ["1,869", "7,043", "1.67", "35", "70", "13", "24", "-5.5"],
+             "**45%**, _46_, 47pp; 48months (49) #50 51.": ["45", "46", "47", "48", "49", "50", "51"],
+             "https://a.example/r/52 b53@c.example runs/54/part-55.csv table_v56.md C57X 58_a 5960-ABCDE 1.61.2": [],
+             "2026-01-31 12:45:10, 31/12/2026, 2026-12 and the 62nd": []}
+    docs = spark.createDataFrame([(k, "markdown", t) for k, t in enumerate(texts)], "doc_id long, doc_format string, body string")
+    found = [[] for _ in texts]
+    for r in extract_numbers(docs).orderBy("doc_id", "position").collect():
+        found[r.doc_id].append(r.token)
+    assert found == list(texts.values())
+
+
 def test_merged_scores_of_two_inputs_stay_apart(spark, small_dir, sf_dir):
     first = scores_merge(spark, small_dir)
     before = first.count()
