@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    chunk_dedup, exact_dedup, jaccard_join, lm_scoring, packing, piece_codec, quality, sharding, suffix_dedup, vector_search,
+    chunk_dedup, exact_dedup, fill_middle, jaccard_join, lm_scoring, minhash_dedup, packing, piece_codec, quality, sharding,
+    suffix_dedup, vector_search,
 )
 
 
@@ -67,3 +68,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probabilities of every document under word and word-pair counts of six sevenths of the corpus."""
     return lm_scoring.score_texts(_table(spark, sf_dir, "documents"), _fold(7, 2))
+
+
+def middles_moved(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document in fill-in-middle form, and of the text rebuilt from that form."""
+    texts = fill_middle.rearrange(_table(spark, sf_dir, "documents"))
+    back = fill_middle.restored(F.col("text"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(back, 256).alias("restored_sha256"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more on four-word shingles, and which one of each stays."""
+    return minhash_dedup.near_duplicates(_table(spark, sf_dir, "documents"), words=4, percent=80)
