@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import kernel
 from churnlens.llm.components import components
 from churnlens.llm.jaccard_join import shingle_sets
-from churnlens.llm.set_links import confirmed, pairs_between, set_id
+from churnlens.llm.set_links import confirmed, links_between, set_id
 from churnlens.llm.staging import cut, round_tables
 
 U32, U64 = np.uint32, np.uint64
@@ -47,7 +47,7 @@ def sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated similarity of signatures, row against row, corrected for minima whose low bits agree by chance."""
-    differ = np.ascontiguousarray(a).view(U64) ^ np.ascontiguousarray(b).view(U64)
+    differ = np.atleast_2d(np.ascontiguousarray(a).view(U64) ^ np.ascontiguousarray(b).view(U64))
     for step in range(1, BITS):
         differ |= (differ >> U64(1)) & ~(_LOWEST << U64(BITS - 1))
     agree = 1 - np.bitwise_count(differ & _LOWEST).sum(1, dtype=np.int64) / MINIMA
@@ -115,7 +115,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     with round_tables(spark) as store:
         sets = store(_sketches(rows, words))
         nodes = store(sets.where("n > 0 and doc_id is not null").groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"), F.any_value("keys").alias("keys")))
+            F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("keys").alias("keys")))
         keys = nodes.select("node", F.explode("keys").alias("key"))
         shared = store(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
         met = store(keys.join(shared, "key"))
@@ -124,8 +124,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                         .select("key", F.col("best.node").alias("a")))
         stars = met.join(centres, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
         links = confirmed(_estimated(stars, nodes, least), rows, nodes, words, percent, store)
-        between = pairs_between(met, nodes, components(links), lambda x, y: similarity(x, y) >= least, store)
-        links = links.unionByName(confirmed(between, rows, nodes, words, percent, store))
+        links = links.unionByName(links_between(met, nodes, components(links), rows, words, percent,
+                                                lambda one, many: similarity(one, many) >= least, store))
         placed = store(nodes.select("node", "doc_id").join(components(links), "node", "left")
                        .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
         smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

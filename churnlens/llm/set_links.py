@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from churnlens.llm import kernel
 from churnlens.llm.jaccard_join import shingle_sets
 
-#: Sets of one key, or partners of one set, that meet in one task, about.
+#: Partners of one set that meet in one task, about.
 SLICE = 1000
+#: Shingles of one key's sets in a slice, about, and what each set counts for besides; two slices make a block.
+BLOCK_SHINGLES, ROW_COST = 2_000_000, 100
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +31,16 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
 
 
+def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(start, end) of each run of equal keys."""
+    edges = np.flatnonzero(np.concatenate([np.ones(1, bool), keys[1:] != keys[:-1], np.ones(1, bool)])).tolist()
+    return zip(edges, edges[1:])
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables that hold all rows of every `key` they have; the input is sorted by it."""
     held = None
@@ -46,38 +58,95 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield held
 
 
-def pairs_between(meetings: DataFrame, sketches: DataFrame, joined: DataFrame, may_link: Callable, store: Store) -> DataFrame:
-    """Pairs (a, b) of sets that share a key, lie in different components so far and pass `may_link`.
+def _texts(nodes: DataFrame, wanted: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """(node, text): a text for each wanted node. Few wanted ones are sent to the documents, not the documents to them."""
+    return store(docs.join(store(wanted.distinct().join(nodes.select("node", "doc_id"), "node")), "doc_id").select("node", "text"))
+
+
+class _Groups:
+    """Components that grow while the links of one block are found."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def top(self, group: int) -> int:
+        while group in self.above:
+            group = self.above[group]
+        return group
 
-    `meetings` has (key, node), `sketches` (node, sketch) and `joined` (node,
-    component). `may_link` takes two arrays of sketches, row against row. Pairs
-    that fail it never leave the task.
+    def join(self, a: int, b: int) -> bool:
+        """Whether a and b were apart until now."""
+        a, b = self.top(a), self.top(b)
+        if a != b:
+            self.above[a] = b
+        return a != b
+
+
+def _outsiders(groups: np.ndarray) -> np.ndarray:
+    """Rows outside the largest group; each pair of rows in different groups has at least one of them."""
+    names, sizes = np.unique(groups, return_counts=True)
+    return np.flatnonzero(groups != names[np.argmax(sizes)])
+
+
+def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs: DataFrame, words: int, percent: int,
+                  may_link: Callable, store: Store) -> DataFrame:
+    """Links (a, b) that join components which share keys, enough of them to connect all that are similar.
+
+    `meetings` has (key, node), `nodes` (node, doc_id, n, sketch), `joined` (node, component) the components so far.
+    The sets of a key meet in blocks of bounded size. `may_link` compares one sketch with many; only sets with a likely
+    partner in another component then meet with their texts. Pairs that are not similar never leave a task, and of
+    those that are only as many as connect the components.
     """
-    rows = store(meetings.select("key", "node").join(joined, "node", "left")
-                 .select("key", "node", F.coalesce("component", "node").alias("component")))
-    mixed = store(rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
-                  .where("x <> y").select("key", F.ceil(F.col("n") / SLICE).cast("int").alias("slices")))
+    rows = store(meetings.select("key", "node").join(joined, "node", "left").join(nodes.select("node", "n"), "node")
+                 .select("key", "node", F.coalesce("component", "node").alias("component"), "n"))
+    slices = F.ceil(F.sum(F.col("n") + ROW_COST) / BLOCK_SHINGLES).cast("int").alias("slices")
+    mixed = store(rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), slices)
+                  .where("x <> y").select("key", "slices"))
     dealt = (rows.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
              .withColumn("block", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
-             .select("block", "node", "component").join(sketches.select("node", "sketch"), "node"))
+             .select("block", "node", "component").join(nodes.select("node", "sketch"), "node"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            groups = table.column("component").to_numpy()
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(groups), -1)
+            keep = np.zeros(len(groups), bool)
+            for a, b in runs(table.column("block").to_numpy()):
+                for row in _outsiders(groups[a:b]) + a:
+                    partners = may_link(sketch[row], sketch[a:b]) & (groups[a:b] != groups[row])
+                    keep[a:b] |= partners
+                    keep[row] |= partners.any()
+            yield from table.select(["block", "node", "component"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+    meeting = store(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(likely, "block long, node long, component long"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
-            blocks, nodes, groups = (table.column(c).to_numpy() for c in ("block", "node", "component"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), -1)
-            at, step, found = np.arange(len(nodes)), 0, [np.zeros((0, 2), np.int64)]
-            while len(at):  # every row against the one `step` rows on, while that one is in the same block
-                step += 1
-                at = at[: np.searchsorted(at, len(nodes) - step)]
-                at = at[blocks[at] == blocks[at + step]]
-                a = at[groups[at] != groups[at + step]]
-                a = a[may_link(sketch[a], sketch[a + step])]
-                found.append(np.sort(np.stack([nodes[a], nodes[a + step]], 1), 1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, k].copy()) for k in (0, 1)], ["a", "b"])
-
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
+            names, groups = (table.column(c).to_numpy() for c in ("node", "component"))
+            found = []
+            for a, b in runs(table.column("block").to_numpy()):
+                sets = [s for _, data, bounds in kernel.blocks(table.column("text").slice(a, b - a).combine_chunks())
+                        for s in shingle_sets(data, bounds, words)]
+                good = [k for k, s in enumerate(sets) if set_id(s) == names[a + k]]  # not another text under the same doc_id
+                if len(good) < 2:
+                    continue
+                sets, own, group, seen = [sets[k] for k in good], names[a:b][good], groups[a:b][good], _Groups()
+                sizes = np.array([len(s) for s in sets])
+                _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                starts = np.cumsum(sizes) - sizes
+                for row in _outsiders(group):
+                    has = np.zeros(codes.max() + 1, bool)
+                    has[codes[starts[row] : starts[row] + sizes[row]]] = True
+                    both = np.add.reduceat(has[codes], starts, dtype=np.int64)
+                    for other in np.flatnonzero(100 * both >= percent * (sizes + sizes[row] - both)).tolist():
+                        if seen.join(int(group[row]), int(group[other])):
+                            found.append((int(own[row]), int(own[other])))
+            yield _pairs(found)
+
+    texts = _texts(nodes, meeting.select("node"), docs, store)
+    return store(meeting.join(texts, "node").select("block", "node", "component", "text").repartition("block")
+                 .sortWithinPartitions("block").mapInArrow(link, "a long, b long").distinct())
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int, store: Store) -> DataFrame:
@@ -88,8 +157,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
     """
     pairs = store(pairs)
     slices = store(pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")))
-    needed = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node"))
-    texts = store(docs.join(needed, "doc_id").select("node", "text"))
+    texts = _texts(nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, store)
     hubs = slices.join(texts.withColumnRenamed("node", "a"), "a").select(
         "a", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(None).cast("long").alias("b"), "text")
     placed = pairs.join(slices, "a").select("a", F.pmod(F.xxhash64("b"), F.col("slices")).cast("int").alias("slice"), "b")
@@ -110,7 +178,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
                         both = int(np.count_nonzero(shared[np.minimum(at, len(shared) - 1)] == shingles))
                         if 100 * both >= percent * (len(shared) + len(shingles) - both):
                             found.append((left[k], right[k]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 2, ["a", "b"])
+            yield _pairs(found)
 
     return store(hubs.unionByName(members).repartition("a", "slice").sortWithinPartitions("a", "slice", "b")
                  .mapInArrow(run, "a long, b long").distinct())

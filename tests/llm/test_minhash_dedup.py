@@ -32,6 +32,7 @@ def groups_of_all_pairs(texts, words, percent):
 @pytest.mark.parametrize("words, percent, slice_size", [(4, 80, 3), (5, 80, 1000), (2, 90, 1000)])
 def test_groups_equal_a_comparison_of_all_pairs(spark, texts, words, percent, slice_size, monkeypatch):
     monkeypatch.setattr(set_links, "SLICE", slice_size)
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 2000 * slice_size)
     rng, texts = random.Random(words), dict(texts)
     base = [f"w{rng.randint(0, 10**6)}" for _ in range(200)]
     for k in range(100, 160):  # made-up copies with a few words changed, some just similar enough and some not
