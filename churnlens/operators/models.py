@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +24,7 @@ from churnlens import config as C
 from churnlens.operators.evaluation import brier_score, ranking_summary, threshold_metrics
 from churnlens.operators.features import FeatureEncoder, fit_encoder
 from churnlens.operators.ordering import hash_positions
+from churnlens.session import checkpoint_dir
 
 Y, KEY = "churned", "customer_id"
 
@@ -46,7 +48,6 @@ class ModelSettings:
     seed: int = C.SEED
     parallelism: int = 4
     tree_memory_mb: int = 2048
-    rows_per_partition: int = 25_000
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -70,7 +71,7 @@ def estimator(name: str, settings: ModelSettings, n_weight: float):
     if name == "random_forest":
         return RandomForestClassifier(labelCol=Y, numTrees=settings.trees, maxDepth=settings.tree_depth,
                                       minInstancesPerNode=settings.min_leaf, featureSubsetStrategy="sqrt",
-                                      maxMemoryInMB=settings.tree_memory_mb, seed=settings.seed)
+                                      maxMemoryInMB=settings.tree_memory_mb, cacheNodeIds=True, seed=settings.seed)
     if name == "gradient_boosting":
         return GBTClassifier(labelCol=Y, maxIter=settings.boost_rounds, stepSize=settings.boost_step,
                              maxDepth=settings.boost_depth, maxMemoryInMB=settings.tree_memory_mb,
@@ -100,14 +101,11 @@ def fit(train: DataFrame, name: str, settings: ModelSettings = DEFAULT_SETTINGS,
     if name == "logistic_balanced":
         rows = rows.join(F.broadcast(_class_weights(rows)), Y)
         keep.append("weight")
-    vec = enc.transform(rows, keep)
-    stats = vec.agg(F.count(F.lit(1)).alias("n"),
-                    (F.sum("weight") if "weight" in keep else F.count(F.lit(1))).alias("w")).first()
-    # Iterative learners run many small jobs over the cached vectors; sizing partitions by row count
-    # keeps each task substantial (a small fit is one task per job, a large one stays spread out).
-    parts = max(1, -(-int(stats["n"]) // settings.rows_per_partition))
-    vec = vec.coalesce(parts).cache()
-    model = estimator(name, settings, float(stats["w"] or 1.0)).fit(vec)
+    # One partition for each core, whatever the number of rows: every core takes part in each of the many small jobs,
+    # and the same cluster draws the same bootstrap samples.
+    vec = enc.transform(rows, keep).repartition(train.sparkSession.sparkContext.defaultParallelism).cache()
+    stats = vec.agg(F.sum("weight") if "weight" in keep else F.count(F.lit(1))).first()
+    model = estimator(name, settings, float(stats[0] or 1.0)).fit(vec)
     vec.unpersist()
     return FittedModel(name, enc, model)
 
@@ -187,6 +185,39 @@ def test_metrics(scored_test: DataFrame, groups: Sequence[str] = ("model",)) ->
     return rank.join(tm, g).join(br, g)
 
 
+def validate_over_time(data: DataFrame, month: str, name: str = "logistic", settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Train on all earlier months and test on each month that has customers, from the second one on.
+
+    The encoding is fitted on the earlier months too, so nothing of the tested
+    month or a later one affects its scores. Where the earlier months hold one
+    class only, nothing can be learnt and the metrics are null.
+    """
+    checkpoint_dir(data.sparkSession)
+    data = data.checkpoint()
+    known = sorted(map(tuple, data.groupBy(month).agg(F.count(F.lit(1)), F.sum(Y)).collect()))  # one row per month
+
+    def tested(k: int) -> DataFrame:
+        now, (n, churned) = known[k][0], (sum(m[i] for m in known[:k]) for i in (1, 2))
+        test = data.filter(F.col(month) == F.lit(now))
+        if 0 < churned < n:
+            scored = fit(data.filter(F.col(month) < F.lit(now)), name, settings).score(test)
+        else:
+            scored = test.select(KEY, Y, F.lit(None).cast("double").alias("churn_probability"))
+        return scored.withColumns({month: F.lit(now), "n_train": F.lit(n).cast("long")})
+
+    months = range(1, len(known))
+    if not months:
+        return data.sparkSession.createDataFrame([], f"{month} date, n_train long, n_test long, churn_rate double, roc_auc double,"
+                                                     " average_precision double, brier double")
+    with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(tested, months)).checkpoint()
+    sizes = scored.groupBy(month, "n_train").agg(F.count(F.lit(1)).alias("n_test"), F.avg(Y).alias("churn_rate"))
+    usable = scored.filter(F.col("churn_probability").isNotNull())
+    ranks = ranking_summary(usable, groups=[month]).select(month, F.col("auc").alias("roc_auc"), "average_precision")
+    return (sizes.join(ranks, month, "left").join(brier_score(usable, groups=[month]).select(month, "brier"), month, "left")
+            .select(month, "n_train", "n_test", "churn_rate", "roc_auc", "average_precision", "brier"))
+
+
 def permuted_column(df: DataFrame, column: str, seed, key: str = KEY, strata: Sequence[str] = ()) -> DataFrame:
     """Replace ``column`` by a seeded true permutation of itself (within strata), via a position join."""
     strata = list(strata)

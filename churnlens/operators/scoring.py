@@ -98,3 +98,29 @@ def attach_scores(staged: DataFrame, current: DataFrame, model: str = C.CHAMPION
     p = F.col("churn_probability")
     return left.join(right, "customer_id", "inner").select(
         *ATTACH_COLUMNS, p, risk_band(p).alias("risk_band"), (p >= threshold).alias("targeted"), *extra)
+
+
+def weekly_drift(events: DataFrame, bins: int = 10) -> DataFrame:
+    """Population stability index of each model's scores between neighbouring calendar weeks, which begin on Monday.
+
+    Repeated events count once, a rescored customer each time. Each bin's share
+    is (its scores + 0.5) / (all scores + bins / 2), so empty bins do no harm.
+    Without scores in the week before, the index is null.
+    """
+    p = F.col("churn_probability")
+    place = F.size(F.filter(F.array(*[F.lit(k / bins) for k in range(1, bins)]), lambda edge: edge <= p))
+    rows = valid_score_rows(events).distinct().select(
+        "model_name", F.to_date(F.date_trunc("week", "scored_at")).alias("week_start"), place.alias("bin"))
+    counts = F.array(*[F.count_if(F.col("bin") == k) for k in range(bins)])
+    weeks = rows.groupBy("model_name", "week_start").agg(F.count(F.lit(1)).alias("scores"), counts.alias("counts"))
+    in_order = Window.partitionBy("model_name").orderBy("week_start")  # one row per week
+    follows = F.lag("week_start").over(in_order) == F.date_sub("week_start", 7)
+    weeks = weeks.withColumn("before", F.when(follows, F.lag(F.struct("scores", "counts")).over(in_order)))
+
+    def shares(found, total):
+        return F.transform(found, lambda n: (n + 0.5) / (total + bins / 2))
+
+    shift = F.zip_with(shares(F.col("counts"), F.col("scores")), shares(F.col("before.counts"), F.col("before.scores")),
+                       lambda a, b: (a - b) * F.log(a / b))
+    return weeks.select("model_name", "week_start", "scores", F.coalesce("before.scores", F.lit(0)).alias("previous_scores"),
+                        F.aggregate(shift, F.lit(0.0), lambda total, x: total + x).alias("psi"))

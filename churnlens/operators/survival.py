@@ -124,3 +124,33 @@ def logrank_test(df: DataFrame, group: str = "contract", duration: str = "tenure
         stat = float(zv @ np.linalg.pinv(vm[1:, 1:]) @ zv)
     out = spark.createDataFrame([(stat, max(k - 1, 0))], "statistic double, dof int")
     return out.select("statistic", "dof", chi2_sf(F.col("statistic"), F.col("dof")).alias("p_value"))
+
+
+def remaining_months(curve: DataFrame, horizon: int = 72) -> DataFrame:
+    """(group, tenure_months, expected_months): months a customer of this tenure may still stay, up to the horizon.
+
+    The sum of S(u) / S(tenure) over the whole months u from the tenure up to
+    the horizon; 0 where nobody is left.
+    """
+    months = curve.select("group").distinct().select("group", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("t"))
+    known = curve.select("group", "t", "survival").unionByName(months, allowMissingColumns=True).groupBy("group", "t").agg(
+        F.max("survival").alias("survival"))
+    upward = Window.partitionBy("group").orderBy("t").rowsBetween(_UNB, 0)
+    steps = known.withColumn("survival", F.last("survival", ignorenulls=True).over(upward)).where(F.col("t").between(0, horizon))
+    onward = Window.partitionBy("group").orderBy("t").rowsBetween(0, Window.unboundedFollowing)
+    ahead = F.sum(F.when(F.col("t") < horizon, F.col("survival")).otherwise(0.0)).over(onward)
+    return steps.select("group", F.col("t").alias("tenure_months"), F.coalesce(ratio(ahead, "survival"), F.lit(0.0)).alias("expected_months"))
+
+
+def lifetime_value(df: DataFrame, horizon: int = 72, overall: str = "All") -> DataFrame:
+    """Expected months and revenue still to come from each active customer, from the curve of its contract.
+
+    Customers without a contract use the overall curve. Unknown tenures and
+    those outside 0 to the horizon have no expectation.
+    """
+    expected = remaining_months(km_by_group(df, overall=overall), horizon)
+    active = df.where("churned = 0").select("customer_id", "contract", "tenure_months", "monthly_charges",
+                                            F.coalesce("contract", F.lit(overall)).alias("group"))
+    return active.join(expected, ["group", "tenure_months"], "left").select(
+        "customer_id", "contract", "tenure_months", "monthly_charges", "expected_months",
+        (F.col("expected_months") * F.col("monthly_charges")).alias("expected_revenue"))

@@ -94,7 +94,7 @@ SELECT CAST(now.t AS INTEGER) AS t, now.n, now.events, now.at_risk, now.events /
        product(1 - past.events / past.at_risk) AS survival
 FROM life AS now JOIN life AS past ON past.t <= now.t GROUP BY ALL""")
 
-_KM_BODY = """,
+KM_SQL = """,
 base AS (SELECT 'All' AS "group", tenure_months AS t, churned FROM staged WHERE tenure_months IS NOT NULL
          UNION ALL SELECT contract, tenure_months, churned FROM staged
          WHERE tenure_months IS NOT NULL AND contract IS NOT NULL),
@@ -106,9 +106,9 @@ km AS (SELECT "group", CAST(t AS INTEGER) AS t, CAST(at_risk AS BIGINT) AS at_ri
        product(1 - coalesce(events / nullif(at_risk, 0), 0))
          OVER (PARTITION BY "group" ORDER BY t ROWS UNBOUNDED PRECEDING) AS survival FROM r)"""
 
-KM_BY_GROUP_SQL = with_staged(_KM_BODY + "\nSELECT * FROM km")
+KM_BY_GROUP_SQL = with_staged(KM_SQL + "\nSELECT * FROM km")
 
-KM_CHECKPOINTS_SQL = with_staged(_KM_BODY + """,
+KM_CHECKPOINTS_SQL = with_staged(KM_SQL + """,
 cp AS (SELECT * FROM (VALUES (12), (24), (72)) v(checkpoint)),
 g AS (SELECT DISTINCT "group" FROM km)
 SELECT g."group", cp.checkpoint,
@@ -128,7 +128,7 @@ a AS (SELECT feature, MIN(o) AS o, CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
 SELECT feature, auc, greatest(auc, 1 - auc) AS strength,
        ROW_NUMBER() OVER (ORDER BY greatest(auc, 1 - auc) DESC NULLS LAST, o) = 1 AS strongest FROM a""")
 
-KM_CONFIDENCE_SQL = with_staged(_KM_BODY + """,
+KM_CONFIDENCE_SQL = with_staged(KM_SQL + """,
 g AS (SELECT *, SUM(CASE WHEN events = 0 THEN 0.0 WHEN at_risk > events
                          THEN events / (at_risk * (at_risk - events)) ELSE 'inf'::DOUBLE END)
                  OVER (PARTITION BY "group" ORDER BY t ROWS UNBOUNDED PRECEDING) AS gw FROM km),
@@ -139,5 +139,5 @@ SELECT "group", t, survival,
        CASE WHEN survival <= 0 OR survival >= 1 THEN survival ELSE pow(survival, exp(a)) END AS ci_upper
 FROM b""")
 
-CURVE_JSON_ROUNDTRIP_SQL = with_staged(_KM_BODY + """
+CURVE_JSON_ROUNDTRIP_SQL = with_staged(KM_SQL + """
 SELECT "group", t, round_even(survival, 5) AS survival FROM km""")

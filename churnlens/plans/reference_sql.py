@@ -7,6 +7,7 @@ returns; the test suite runs both and compares the rows.
 from __future__ import annotations
 
 from churnlens.plans import analysis as ana
+from churnlens.plans import history as his
 from churnlens.plans import modeling as mod
 from churnlens.plans import quality as qua
 from churnlens.plans import reporting as rep
@@ -83,6 +84,10 @@ CHECKS = {
     "tenure_bands": (stg.tenure_bands, stg.TENURE_BANDS_SQL),
     "charge_bands": (stg.charge_bands, stg.CHARGE_BANDS_SQL),
     "addon_count": (stg.addon_count, stg.ADDON_COUNT_SQL),
+    "customer_history": (his.customer_history, his.CUSTOMER_HISTORY_SQL),
+    "monthly_churn": (his.monthly_churn, his.MONTHLY_CHURN_SQL),
+    "lifetime_value": (his.lifetime_value, his.LIFETIME_VALUE_SQL),
+    "churn_scores_drift": (his.churn_scores_drift, his.CHURN_SCORES_DRIFT_SQL),
     "stage_customers": (stg.stage_customers, stg.STAGE_CUSTOMERS_SQL),
 }
 
