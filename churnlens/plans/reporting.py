@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+from churnlens import config as C
 from churnlens.operators import drivers as D
 from churnlens.operators import segments as S
 from churnlens.operators import survival as V
@@ -14,8 +17,8 @@ from churnlens.operators import tracing as N
 from churnlens.operators.evaluation import lift_gains
 from churnlens.plans.common import scored, staged
 from churnlens.plans.scoring import attach_scores
-from churnlens.session import output_dir, run_dir
-from churnlens.sources import sinks
+from churnlens.session import checkpoint_dir, output_dir, run_dir
+from churnlens.sources import documents, sinks
 from churnlens.sources.tables import FACTS, REPORTS, read_table
 
 SEGMENT_SCHEMA = T.StructType([
@@ -55,11 +58,14 @@ def curve_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_curves_json(spark, path)
 
 
+def _metrics_root(spark: SparkSession, folder: str) -> str:
+    """Each input has a metrics table of its own."""
+    return f"{output_dir(spark)}/metrics/{sha256(folder.encode()).hexdigest()[:16]}"
+
+
 def facts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current metrics table: latest write per (section, path), normalised, written per section."""
-    path = f"{output_dir(spark)}/metrics"
-    sinks.upsert_sections(sinks.current_facts(read_table(spark, folder, FACTS)), path)
-    return sinks.read_metrics(spark, path)
+    return sinks.upsert_sections(sinks.current_facts(read_table(spark, folder, FACTS)), _metrics_root(spark, folder))
 
 
 def json_numeric_leaves(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +75,21 @@ def json_numeric_leaves(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.numeric_leaves(spark, path)
 
 
+def results_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline, segment and survival results published as one nested JSON document; returns every number in it."""
+    st = staged(spark, folder)
+    headline = documents.normalised(S.headline_kpis(st))
+    curves = documents.normalised(V.km_by_group(st).select("group", "t", "survival")).groupBy("group").agg(
+        F.sort_array(F.collect_list(F.struct("t", "survival"))).alias("points"))
+    path = run_dir(spark, "results_document")
+    documents.write_document({
+        "headline": headline.select(F.struct(*headline.columns).alias("value")),
+        "segments": documents.as_list(documents.normalised(S.churn_by_segment(st))),
+        "survival": documents.as_list(curves.select("group", F.col("points.t").alias("timeline"), "points.survival")),
+    }, path)
+    return documents.numbers_in(spark.read.text(path, wholetext=True))
+
+
 def strip_markup(spark: SparkSession, folder: str) -> DataFrame:
     """Report documents reduced to plain text."""
     docs = read_table(spark, folder, REPORTS)
@@ -90,7 +111,8 @@ def untraceable_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def number_trace_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: numbers, untraceable numbers and the gate verdict (passes only when none is untraceable)."""
     docs = read_table(spark, folder, REPORTS)
-    tokens = N.extract_numbers(docs)
+    checkpoint_dir(spark)
+    tokens = N.extract_numbers(docs).drop("context").checkpoint()
     bad = N.untraceable_numbers(tokens, sinks.current_facts(read_table(spark, folder, FACTS)))
     counts = tokens.groupBy("doc_id").agg(F.count(F.lit(1)).alias("numbers"))
     bad_counts = bad.groupBy("doc_id").agg(F.count(F.lit(1)).alias("untraceable"))
@@ -102,6 +124,12 @@ def number_trace_job(spark: SparkSession, folder: str) -> DataFrame:
                           (F.col("untraceable") == 0).alias("passed"), (total_bad == 0).alias("gate_passed"))
 
 
+def trace_allowlist(spark: SparkSession, folder: str, allowed: Mapping[float, str] = C.ALLOWED_NUMBERS) -> DataFrame:
+    """The number-trace gate with numbers that need no recorded fact, and which of these no report uses any more."""
+    tokens = N.extract_numbers(read_table(spark, folder, REPORTS))
+    return N.allowlist_use(N.untraceable_numbers(tokens, sinks.current_facts(read_table(spark, folder, FACTS))), allowed)
+
+
 def analysis_facts(st: DataFrame) -> DataFrame:
     """The analysis results as (section, path, value) metric rows."""
     kpi = S.headline_kpis(st)
@@ -129,12 +157,7 @@ def analysis_publish(spark: SparkSession, folder: str) -> DataFrame:
     from churnlens.functions.numeric import round_normalised
     rows = analysis_facts(staged(spark, folder)).select(
         "section", "path", round_normalised("value").alias("value"), F.current_timestamp().alias("recorded_at"))
-    path = f"{output_dir(spark)}/metrics"
-    sinks.upsert_sections(rows, path)
-    return sinks.read_metrics(spark, path).filter(F.col("section") == "analysis")
-
-
-
+    return sinks.upsert_sections(rows, _metrics_root(spark, folder)).filter(F.col("section") == "analysis")
 
 
 # ---------------------------------------------------------------------------

@@ -7,12 +7,16 @@ driver except row counts for manifests and schema metadata.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.numeric import round_normalised
+from churnlens.session import complete_versions
+
+METRIC_COLUMNS = ("section", "path", "value", "recorded_at")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -64,14 +68,34 @@ def current_facts(writes: DataFrame) -> DataFrame:
                        F.col("__b.recorded_at").alias("recorded_at"))
 
 
-def upsert_sections(facts: DataFrame, path: str) -> None:
-    """Replace the sections present in ``facts`` and leave every other section of the table unchanged."""
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("section").parquet(path))
-
+def upsert_sections(facts: DataFrame, root: str) -> DataFrame:
+    """Replace the sections present in `facts`, leave every other section as it was, and return the whole table.
 
-def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("section", "path", "value", "recorded_at")
+    Each write goes to a folder of its own, and a new version of the table names
+    the write that each section now comes from. Tables returned earlier keep
+    their version and stay readable, and a run that breaks off changes nothing.
+    """
+    spark, write = facts.sparkSession, f"w{uuid4().hex}"
+    facts.select(*METRIC_COLUMNS).write.partitionBy("section").parquet(f"{root}/data/write={write}")
+    current = _written(spark, root, [write]).select("section", "write").distinct()
+    versions = complete_versions(spark, f"{root}/versions")
+    if versions:
+        current = spark.read.parquet(versions[-1]).join(current, "section", "left_anti").unionByName(current)
+    version = f"{root}/versions/v{len(versions):09d}-{uuid4()}"
+    current.write.parquet(version)
+    return read_metrics(spark, root, version)
+
+
+def _written(spark: SparkSession, root: str, writes: list[str]) -> DataFrame:
+    return (spark.read.schema("path string, value double, recorded_at timestamp, section string, write string")
+            .option("basePath", f"{root}/data").parquet(*[f"{root}/data/write={w}" for w in writes]))
+
+
+def read_metrics(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """One version of a metrics table; it lists one write for each section."""
+    sections = spark.read.parquet(version)
+    writes = [r["write"] for r in sections.select("write").distinct().collect()]
+    return _written(spark, root, writes).join(F.broadcast(sections), ["section", "write"]).select(*METRIC_COLUMNS)
 
 
 def _json_value(v) -> F.Column:
