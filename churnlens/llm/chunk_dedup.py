@@ -21,6 +21,8 @@ from churnlens.llm.staging import cut
 WINDOW = 16
 #: Bytes between two places that may end a chunk, at least; keeps runs of one character in one chunk.
 APART = 8
+#: 96 bits tell the chunks of 100 terabytes apart; digests are most of what is shuffled.
+DIGEST_BYTES = 12
 _GEAR = (kernel.BYTE_CODES >> np.uint64(40)).astype(np.uint16)
 
 
@@ -49,7 +51,6 @@ def chunks(docs: DataFrame, mean: int = 32, id_col: str = "doc_id", text_col: st
     """(doc_id, digest, start, size) of every chunk of every text, in bytes; null and empty texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_128_digest
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, bounds in kernel.blocks(batch.column(1)):
@@ -59,7 +60,7 @@ def chunks(docs: DataFrame, mean: int = 32, id_col: str = "doc_id", text_col: st
                 body = data.tobytes()
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(ids[row + owner], pa.int64()),
-                    "digest": pa.array([digest(body[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                    "digest": pa.array([xxhash.xxh3_128_digest(body[a:b])[:DIGEST_BYTES] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
                     "start": pa.array(starts - bounds[owner], pa.int32()), "size": pa.array(ends - starts, pa.int32())})
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -2,10 +2,10 @@
 
 Shingles are hashed into groups. Two sets that are similar enough differ in
 fewer shingles than there are groups, so they agree on a whole group, and only
-such pairs meet. The number of shingles by group is a point; the summed minima
-of two points bound the overlap, and boxes around points, packed as the leaves
-of an R-tree, bound it for many pairs at once. Surviving pairs are compared
-shingle by shingle.
+such pairs meet. The numbers of shingles in 128 groups are a point; the summed
+minima of two points bound the overlap, and an R-tree over the points of the sets
+that meet bounds it for many pairs at once. Surviving pairs are compared shingle
+by shingle.
 """
 
 from __future__ import annotations
@@ -14,39 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import kernel
-from churnlens.llm.components import components
-from churnlens.llm.staging import cut
+from churnlens.llm.kernel import shingle_sets
+from churnlens.llm.set_links import linked_groups, one_of_each, set_id
+from churnlens.llm.staging import cut, round_tables
 
 U64 = np.uint64
 #: Coordinates of a set's point.
 COORDINATES = 128
-LEAF = 32
+#: Boxes below one box of the tree.
+FANOUT = 32
 #: Ranges of keys that tasks compare.
 PARTS = 64
-#: Sets of one key that meet in one task, about; more are dealt out in pairs of slices.
-SLICE = 2000
-
-
-def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
-    """Each row's distinct shingles as sorted hashes; a row with fewer words has its whole sequence as one."""
-    low = kernel.SpanHash(kernel.ASCII_LOWER[data])
-    starts, ends, firsts = kernel.words(data, bounds)
-    tokens = low.spans(starts, ends)
-    rolled = tokens
-    for k in range(1, words):
-        rolled = kernel.mix(rolled[: len(tokens) - k] * U64(3) + tokens[k:])
-    for a, b in zip(firsts.tolist(), firsts[1:].tolist()):
-        if b - a >= words:
-            yield np.unique(rolled[a : b - words + 1])
-        elif b > a:
-            yield np.array([xxhash.xxh3_64_intdigest(tokens[a:b].tobytes())], U64)
-        else:
-            yield tokens[:0]
 
 
 class Levels:
@@ -69,7 +51,7 @@ class Levels:
         self.starts.append(low * 100 // self.percent + 1)
         differ = 2 * (self.starts[-1] - 1) * (100 - self.percent) // (100 + self.percent)
         spare = 0
-        for _ in range(20):  # groups without shingles say nothing; enough others must agree
+        while True:  # groups without shingles say nothing; enough others must agree
             groups = differ + 1 + spare
             empty = groups * np.exp(-low * self.percent / 100 / groups)
             if spare >= min(empty + 3 * np.sqrt(empty), differ):
@@ -94,20 +76,19 @@ class Levels:
         return np.concatenate(out)
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, node, n, point) of every row: the set's digest, size and shingles by group."""
+def _sketches(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, node, n, sketch) of every row: the set's digest, size and, as its point, the number of shingles by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in kernel.blocks(batch.column("text")):
-                out = [(xxhash.xxh3_64_intdigest(s.tobytes()) >> 1, len(s), np.minimum(np.bincount(
-                    (s & U64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES), 65535).astype(np.uint16).tobytes())
-                    for s in shingle_sets(data, bounds, words)]
+                out = [(set_id(s), len(s), np.bincount((s & U64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+                        .astype(np.uint32).tobytes()) for s in shingle_sets(data, bounds, words)]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(out)), *columns],
-                                                 ["doc_id", "node", "n", "point"])
+                                                 ["doc_id", "node", "n", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, node long, n long, point binary")
+    return docs.mapInArrow(run, "doc_id long, node long, n long, sketch binary")
 
 
 def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -131,7 +112,7 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for _, data, bounds in kernel.blocks(batch.column("text")):
                 for shingles in shingle_sets(data, bounds, words):
                     if len(shingles):
-                        held.append((levels.keys(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1))
+                        held.append((levels.keys(shingles), set_id(shingles)))
                         size += len(held[-1][0])
                 if size > 4_000_000:
                     yield out()
@@ -168,104 +149,36 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
             .mapInArrow(meet, "key long, node long"))
 
 
-def _may_link(a: np.ndarray, b: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
-    """Whether points a and b allow enough overlap for sets with n shingles together."""
-    return np.minimum(a, b).sum(-1, dtype=np.int64) * (100 + percent) >= n * percent
+class CountTree:
+    """An R-tree over the count points of some sets, packed level by level.
 
+    A box keeps the largest coordinates and the smallest size below it. The
+    summed minima of a point and a box bound the overlap with every set in it.
+    """
 
-def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, COORDINATES)
-
-
-def _pairs_in_block(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one key's sets, in different groups, that their points allow; leaf by leaf of a packed R-tree."""
-    order = np.lexsort((points[:, 0], sizes))
-    leaves = [order[a : a + LEAF] for a in range(0, len(order), LEAF)]
-    tops = np.stack([points[leaf].max(0) for leaf in leaves])
-    least = np.array([sizes[leaf].min() for leaf in leaves])
-    for k, leaf in enumerate(leaves):
-        for other in np.flatnonzero(_may_link(tops[k], tops[k:], least[k] + least[k:], percent)) + k:
-            against = leaves[other]
-            fits = _may_link(points[leaf][:, None], points[against][None], sizes[leaf][:, None] + sizes[against][None], percent)
-            fits &= groups[leaf][:, None] != groups[against][None]
-            x, y = np.nonzero(fits)
-            yield leaf[x], against[y]
-
-
-def _cross_pairs(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a key, lie in different components so far and may be similar."""
-    rows = (meetings.select("key", "node").join(joined, "node", "left")
-            .select("key", "node", F.coalesce("component", "node").alias("component")))
-    mixed = (rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("size"))
-             .where("x <> y").select("key", F.ceil(F.col("size") / SLICE).cast("int").alias("slices")))
-    own = F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")
-    dealt = (rows.join(mixed, "key").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .withColumn("block", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
-             .select("block", "node", "component").join(nodes.select("node", "n", "point"), "node"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table):
-            blocks, ids, groups, sizes = (table.column(c).to_numpy() for c in ("block", "node", "component", "n"))
-            points = _points(table.column("point"))
-            start = np.flatnonzero(np.concatenate([np.ones(1, bool), blocks[1:] != blocks[:-1]]))
-            counts = np.diff(np.append(start, len(blocks)))
-            found = []
-            small = np.repeat(counts <= LEAF, counts)
-            for step in range(1, int(counts[counts <= LEAF].max(initial=1))):
-                at = np.flatnonzero(small[:-step] & (blocks[step:] == blocks[:-step]) & (groups[step:] != groups[:-step]))
-                found.append((at, at + step))
-            found = [(a[ok], b[ok]) for a, b in found
-                     for ok in [_may_link(points[a], points[b], sizes[a] + sizes[b], percent)]]
-            for a, size in zip(start[counts > LEAF].tolist(), counts[counts > LEAF].tolist()):
-                part = slice(a, a + size)
-                found += [(x + a, y + a) for x, y in _pairs_in_block(points[part], sizes[part], groups[part], percent)]
-            a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-            low, high = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
-            both = np.unique(np.stack([low, high], 1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["a", "b"])
-
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            blocks = held.column("block").to_numpy()
-            last = int(np.searchsorted(blocks, blocks[-1])) if len(blocks) else 0  # the last block may go on
-            if last:
-                yield pairs(held.slice(0, last))
-                held = held.slice(last)
-        if held is not None and held.num_rows:
-            yield pairs(held)
-
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, compared shingle by shingle."""
-    pairs = cut(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, bounds in kernel.blocks(batch.column("text")):
-                sets = [s.tobytes() for s in shingle_sets(data, bounds, words)]
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, len(sets)), pa.array(sets, pa.binary())],
-                                                 ["node", "shingles"])
-
-    sets = cut(docs.join(needed, "doc_id").select("node", "text").mapInArrow(shingle, "node long, shingles binary"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                one, two = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
-                common = len(one) + len(two) - len(np.unique(np.concatenate([one, two])))
-                keep.append(common * (100 + percent) >= (len(one) + len(two)) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return cut(pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-               .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-               .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    def __init__(self, points: np.ndarray, percent: int):
+        self.percent, self.points = percent, points.view(np.uint32)
+        self.sizes = self.points.sum(1, dtype=np.int64)
+        self.order = np.lexsort((self.points.argmax(1), self.sizes))
+        self.levels = [(self.points[self.order], self.sizes[self.order])]
+        while len(self.levels[-1][1]) > FANOUT:
+            corners, least = self.levels[-1]
+            starts = np.arange(0, len(least), FANOUT)
+            self.levels.append((np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)))
+
+    def partners(self, row: int) -> np.ndarray:
+        """Whether each set may be similar to that of the row."""
+        at = np.arange(len(self.levels[-1][1]))
+        for depth in range(len(self.levels) - 1, -1, -1):
+            corners, least = self.levels[depth]
+            both = np.minimum(self.points[row], corners[at]).sum(1, dtype=np.int64)
+            at = at[both * (100 + self.percent) >= (self.sizes[row] + least[at]) * self.percent]
+            if depth:
+                at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                at = at[at < len(self.levels[depth - 1][1])]
+        found = np.zeros(len(self.order), bool)
+        found[self.order[at]] = True
+        return found
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -277,46 +190,22 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     sequence as its one shingle; a text without words, or null, has none and
     links with nothing.
 
-    Equal sets count as one set from the start. Then the sets of a key meet
-    the one among them that has most keys in common with others, the likely
-    original of its copies, which joins most of any large group at once. Only
-    pairs that are still apart meet afterwards; no link between groups is lost.
+    Equal sets count as one set from the start; no link between groups is lost.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links
-    lead to. Rows with a null doc_id count as documents with no smaller id.
+    lead to. A row without an id belongs to the group of an equal set with one;
+    otherwise its component_id is null.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets = cut(_sets(rows, words))
-    nodes = cut(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"),
-                                                        F.max("point").alias("point")))
-    meetings = cut(_meetings(rows, words, percent))
-    met = meetings.join(meetings.groupBy("node").agg(F.count(F.lit(1)).alias("keys")), "node")
-    centres = met.groupBy("key").agg(F.max(F.struct("keys", "node"))["node"].alias("a"))
-    stars = _allowed(meetings.join(centres, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct(),
-                     nodes, percent)
-    links = _verified(stars, rows, nodes, words, percent)
-    joined = components(links)
-    links = _verified(_cross_pairs(meetings, nodes, joined, percent), rows, nodes, words, percent).unionByName(links)
-    joined = components(links)
-    placed = nodes.select("node", "doc_id").join(joined, "node")
-    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = nodes.select("node", F.col("doc_id").alias("_own")).join(
-        placed.join(smallest, "component").select("node", "component_id"), "node", "left").select(
-        "node", F.coalesce("component_id", "_own").alias("component_id"))
-    return sets.join(of_node, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _allowed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose points allow enough overlap."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                keep = _may_link(_points(batch.column("x")), _points(batch.column("y")), batch.column("n").to_numpy(), percent)
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    one = nodes.select(F.col("node").alias("a"), F.col("n").alias("_n"), F.col("point").alias("x"))
-    two = nodes.select(F.col("node").alias("b"), F.col("n").alias("_m"), F.col("point").alias("y"))
-    return (pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("_n") + F.col("_m")).alias("n"), "x", "y")
-            .mapInArrow(run, "a long, b long"))
+    def overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        x, y = x.view(np.uint32), y.view(np.uint32)
+        return np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)) * percent
+
+    with round_tables(docs.sparkSession) as store:
+        sets = store(_sketches(rows, words))
+        nodes = store(one_of_each(sets))
+        groups = linked_groups(rows, nodes, store(_meetings(rows, words, percent)), words, percent, overlap,
+                               lambda points: CountTree(points, percent).partners, store)
+        return cut(sets.join(groups, "node", "left").select(
+            "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

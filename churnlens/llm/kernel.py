@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 128 << 10
 U64 = np.uint64
@@ -108,3 +109,20 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     cut = cut[cut > 0]
     last[cut] = inside[cut - 1]
     return starts, np.flatnonzero(last), np.searchsorted(starts, bounds)
+
+
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Each row's distinct shingles as sorted hashes; a row with fewer words has its whole sequence as one."""
+    low = SpanHash(ASCII_LOWER[data])
+    starts, ends, firsts = words(data, bounds)
+    tokens = low.spans(starts, ends)
+    rolled = tokens
+    for k in range(1, width):
+        rolled = mix(rolled[: len(tokens) - k] * U64(3) + tokens[k:])
+    for a, b in zip(firsts.tolist(), firsts[1:].tolist()):
+        if b - a >= width:
+            yield np.unique(rolled[a : b - width + 1])
+        elif b > a:
+            yield np.array([xxhash.xxh3_64_intdigest(tokens[a:b].tobytes())], U64)
+        else:
+            yield tokens[:0]

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import kernel
-from churnlens.llm.components import components
-from churnlens.llm.jaccard_join import shingle_sets
-from churnlens.llm.set_links import confirmed, links_between, set_id
+from churnlens.llm.kernel import shingle_sets
+from churnlens.llm.set_links import linked_groups, one_of_each, set_id
 from churnlens.llm.staging import cut, round_tables
 
 U32, U64 = np.uint32, np.uint64
@@ -81,19 +80,6 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, node long, n long, sketch binary, keys array<long>")
 
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose estimated similarity is `least` or more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in "xy")
-                yield batch.select(["a", "b"]).filter(pa.array(similarity(x, y) >= least))
-
-    one, two = (sketches.select(F.col("node").alias(n), F.col("sketch").alias(s)) for n, s in ("ax", "by"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of at least `percent`; one of each group stays.
 
@@ -103,9 +89,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     links with nothing. Rows without an id link with nothing and stay. Rows
     repeated under one id count as one document for what follows from links.
 
-    Equal sets count as one from the start. The sets of a band first meet the
-    one among them that shares most bands, which joins most of any large group
-    at once; only sets that are still apart are compared with each other then.
+    Equal sets count as one from the start.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     lead to) and kept.
@@ -114,22 +98,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     with round_tables(spark) as store:
         sets = store(_sketches(rows, words))
-        nodes = store(sets.where("n > 0 and doc_id is not null").groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("keys").alias("keys")))
-        keys = nodes.select("node", F.explode("keys").alias("key"))
-        shared = store(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-        met = store(keys.join(shared, "key"))
-        known = store(met.groupBy("node").agg(F.sum("size").alias("met")))
-        centres = store(met.join(known, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("best"))
-                        .select("key", F.col("best.node").alias("a")))
-        stars = met.join(centres, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-        links = confirmed(_estimated(stars, nodes, least), rows, nodes, words, percent, store)
-        links = links.unionByName(links_between(met, nodes, components(links), rows, words, percent,
-                                                lambda one, many: similarity(one, many) >= least, store))
-        placed = store(nodes.select("node", "doc_id").join(components(links), "node", "left")
-                       .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
-        smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        groups = store(placed.join(smallest, "component").select("node", "component_id"))
+        nodes = store(one_of_each(sets))
+        groups = linked_groups(rows, nodes.drop("keys"), nodes.select("node", F.explode("keys").alias("key")), words, percent,
+                               lambda x, y: similarity(x, y) >= least,
+                               lambda many: lambda row: similarity(many[row], many) >= least, store)
         found = sets.join(groups, "node", "left").withColumn(
             "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
         return cut(found.select("doc_id", F.col("n").alias("n_shingles"), "component_id",

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import kernel
-from churnlens.llm.jaccard_join import shingle_sets
+from churnlens.llm.components import components
+from churnlens.llm.kernel import shingle_sets
 
 #: Partners of one set that meet in one task, about.
 SLICE = 1000
@@ -89,13 +90,13 @@ def _outsiders(groups: np.ndarray) -> np.ndarray:
 
 
 def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs: DataFrame, words: int, percent: int,
-                  may_link: Callable, store: Store) -> DataFrame:
+                  index: Callable, store: Store) -> DataFrame:
     """Links (a, b) that join components which share keys, enough of them to connect all that are similar.
 
     `meetings` has (key, node), `nodes` (node, doc_id, n, sketch), `joined` (node, component) the components so far.
-    The sets of a key meet in blocks of bounded size. `may_link` compares one sketch with many; only sets with a likely
-    partner in another component then meet with their texts. Pairs that are not similar never leave a task, and of
-    those that are only as many as connect the components.
+    The sets of a key meet in blocks of bounded size. `index` takes their sketches and returns a function of a row that
+    marks its likely partners; only sets with a likely partner in another component then meet with their texts. Pairs
+    that are not similar never leave a task, and of those that are only as many as connect the components.
     """
     rows = store(meetings.select("key", "node").join(joined, "node", "left").join(nodes.select("node", "n"), "node")
                  .select("key", "node", F.coalesce("component", "node").alias("component"), "n"))
@@ -113,10 +114,11 @@ def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(groups), -1)
             keep = np.zeros(len(groups), bool)
             for a, b in runs(table.column("block").to_numpy()):
-                for row in _outsiders(groups[a:b]) + a:
-                    partners = may_link(sketch[row], sketch[a:b]) & (groups[a:b] != groups[row])
+                partners_of = index(sketch[a:b])
+                for row in _outsiders(groups[a:b]):
+                    partners = partners_of(row) & (groups[a:b] != groups[a + row])
                     keep[a:b] |= partners
-                    keep[row] |= partners.any()
+                    keep[a + row] |= partners.any()
             yield from table.select(["block", "node", "component"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
     meeting = store(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(likely, "block long, node long, component long"))
@@ -182,3 +184,45 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, p
 
     return store(hubs.unionByName(members).repartition("a", "slice").sortWithinPartitions("a", "slice", "b")
                  .mapInArrow(run, "a long, b long").distinct())
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, may_link: Callable) -> DataFrame:
+    """The pairs (a, b) whose sketches pass `may_link`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in "xy")
+                yield batch.select(["a", "b"]).filter(pa.array(may_link(x, y)))
+
+    one, two = (nodes.select(F.col("node").alias(n), F.col("sketch").alias(s)) for n, s in ("ax", "by"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def one_of_each(sets: DataFrame) -> DataFrame:
+    """One row (node, doc_id, n, sketch and further columns) for each distinct set that has shingles and a document with an id."""
+    more = [F.any_value(c).alias(c) for c in sets.columns if c not in ("node", "doc_id")]
+    return sets.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *more)
+
+
+def linked_groups(docs: DataFrame, nodes: DataFrame, meetings: DataFrame, words: int, percent: int, may_link: Callable,
+                  index: Callable, store: Store) -> DataFrame:
+    """(node, component_id): the smallest doc_id that links lead to from each set.
+
+    The sets of a key (`meetings`: key, node) first meet the one among them that
+    meets most others, the likely original of its copies, which joins most of
+    any large group at once. Only sets that are still apart are compared with
+    each other then.
+    """
+    shared = store(meetings.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    met = store(meetings.join(shared, "key"))
+    known = store(met.groupBy("node").agg(F.sum("size").alias("met")))
+    centres = store(met.join(known, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("best"))
+                    .select("key", F.col("best.node").alias("a")))
+    stars = met.join(centres, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    links = confirmed(_likely(stars, nodes, may_link), docs, nodes, words, percent, store)
+    links = links.unionByName(links_between(met, nodes, components(links), docs, words, percent, index, store))
+    placed = store(nodes.select("node", "doc_id").join(components(links), "node", "left")
+                   .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return store(placed.join(smallest, "component").select("node", "component_id"))

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from churnlens.llm import minhash_dedup, set_links
+from churnlens.llm import jaccard_join, minhash_dedup, set_links
 
 
 def groups_of_all_pairs(texts, words, percent):
@@ -71,3 +71,14 @@ def test_rows_without_or_with_equal_ids(spark):
 
 def test_an_empty_table_stays_empty(no_docs):
     assert minhash_dedup.near_duplicates(no_docs).count() == 0
+
+
+def test_the_tree_of_counts_finds_every_set_with_enough_overlap():
+    rng = np.random.default_rng(6)
+    base = rng.poisson(3, (40, 128))
+    points = np.maximum(np.repeat(base, 30, 0) + rng.integers(-1, 2, (1200, 128)) * (rng.random((1200, 128)) < 0.2), 0).astype(np.uint32)
+    tree = jaccard_join.CountTree(points.view(np.uint8), 90)
+    sizes = points.sum(1)
+    for row in range(0, 1200, 97):
+        bound = np.minimum(points[row], points).sum(1) * 190 >= (sizes + sizes[row]) * 90
+        assert bound.sum() > 1 and (tree.partners(row) == bound).all()
