@@ -89,6 +89,19 @@ def _outsiders(groups: np.ndarray) -> np.ndarray:
     return np.flatnonzero(groups != names[np.argmax(sizes)])
 
 
+def _blocks(rows: DataFrame, store: Store) -> DataFrame:
+    """(block, node, component): the rows (key, node, component, n) of every key with several components.
+
+    Sets of a large key are dealt out to slices, and every two slices meet in a block.
+    """
+    slices = F.ceil(F.sum(F.col("n") + ROW_COST) / BLOCK_SHINGLES).cast("int").alias("slices")
+    mixed = store(rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), slices)
+                  .where("x <> y").select("key", "slices"))
+    return (rows.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "component"))
+
+
 def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs: DataFrame, words: int, percent: int,
                   index: Callable, store: Store) -> DataFrame:
     """Links (a, b) that join components which share keys, enough of them to connect all that are similar.
@@ -100,13 +113,7 @@ def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs
     """
     rows = store(meetings.select("key", "node").join(joined, "node", "left").join(nodes.select("node", "n"), "node")
                  .select("key", "node", F.coalesce("component", "node").alias("component"), "n"))
-    slices = F.ceil(F.sum(F.col("n") + ROW_COST) / BLOCK_SHINGLES).cast("int").alias("slices")
-    mixed = store(rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), slices)
-                  .where("x <> y").select("key", "slices"))
-    dealt = (rows.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-             .withColumn("block", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
-             .select("block", "node", "component").join(nodes.select("node", "sketch"), "node"))
+    dealt = _blocks(rows, store).join(nodes.select("node", "sketch"), "node")
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -122,6 +129,11 @@ def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs
             yield from table.select(["block", "node", "component"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
     meeting = store(dealt.repartition("block").sortWithinPartitions("block").mapInArrow(likely, "block long, node long, component long"))
+    # The same sets may meet under many keys; with all that they lead to, they are compared once.
+    first = store(meeting.groupBy("block").agg(F.min("node").alias("a")))
+    circles = components(meeting.join(first, "block").select("a", F.col("node").alias("b")).distinct())
+    rows = store(meeting.select("node", "component").distinct().join(circles.select("node", F.col("component").alias("key")), "node")
+                 .join(nodes.select("node", "n"), "node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -146,8 +158,8 @@ def links_between(meetings: DataFrame, nodes: DataFrame, joined: DataFrame, docs
                             found.append((int(own[row]), int(own[other])))
             yield _pairs(found)
 
-    texts = _texts(nodes, meeting.select("node"), docs, store)
-    return store(meeting.join(texts, "node").select("block", "node", "component", "text").repartition("block")
+    texts = _texts(nodes, rows.select("node"), docs, store)
+    return store(_blocks(rows, store).join(texts, "node").select("block", "node", "component", "text").repartition("block")
                  .sortWithinPartitions("block").mapInArrow(link, "a long, b long").distinct())
 
 
