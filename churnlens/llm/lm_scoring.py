@@ -30,7 +30,7 @@ MAX_LEVEL = 60
 #: Tasks that merge counts; each fills pieces of the filter of its own.
 PARTS = 64
 #: Tokens looked up together when the filter has several ranges, each of which is loaded once for them.
-LOOKUP = 3_000_000
+LOOKUP = 1_500_000
 
 
 def token_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def load_filter(pieces: DataFrame, megabytes: int) -> CountFilter:
     return CountFilter(ranges, index)
 
 
-def learn(docs: DataFrame, megabytes: int = 64, flush: int = 6_000_000) -> DataFrame:
+def learn(docs: DataFrame, megabytes: int = 32, flush: int = 6_000_000) -> DataFrame:
     """Count all words and word pairs of the column `text`: rows (gram, n) for words, (first, bits) for pieces of the filter.
 
     Tasks count what they read before anything moves. One moved row holds a
@@ -203,7 +203,7 @@ def learn(docs: DataFrame, megabytes: int = 64, flush: int = 6_000_000) -> DataF
     return packed.repartition(PARTS, "part").mapInArrow(merge, "gram long, n long, first long, bits binary")
 
 
-def score_texts(docs: DataFrame, held_out, megabytes: int = 64, common: int = 1 << 18, prior: float = 2000.0,
+def score_texts(docs: DataFrame, held_out, megabytes: int = 32, common: int = 1 << 18, prior: float = 2000.0,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a word-pair model and by word frequency, learning from rows where `held_out` is false.
 
