@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens import config as C
 from churnlens.functions.numeric import band, col
+from churnlens.session import checkpoint_dir
 
 TEXT_COLUMNS = ("gender", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
                 "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "Contract",
@@ -168,17 +169,21 @@ def slice_customers(df: DataFrame, filters: Mapping[str, str] | None) -> DataFra
     return df.filter(cond)
 
 
-def dictionary_encode(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:
+def dictionary_encode(df: DataFrame, columns: Sequence[str], key: str = "customer_id",
+                      broadcast_bytes: int = 10_000_000) -> DataFrame:
     """Long (key, column, value, code): code = 0-based position in the column's sorted distinct values.
 
-    The vocabulary is a distinct over (column, value); it is joined back
-    without a broadcast hint, so adaptive execution broadcasts it only when
-    its measured size is small.
+    The vocabulary is a distinct over (column, value). It is stored and measured:
+    up to ``broadcast_bytes`` of text it goes to every task, so that customers stay
+    where they are; a larger one is joined by a shuffle.
     """
+    checkpoint_dir(df.sparkSession)
     long = df.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("__kv")).select(key, "__kv.column", "__kv.value")
     vocab = long.filter(F.col("value").isNotNull()).select("column", "value").distinct()
     vocab = vocab.withColumn(
-        "code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1).cast("int"))
+        "code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1).cast("int")).checkpoint()
+    size = vocab.agg(F.sum(F.octet_length("value") + 32)).first()[0] or 0
+    vocab = F.broadcast(vocab) if size <= broadcast_bytes else vocab
     return long.join(vocab, ["column", "value"], "left").select(key, "column", "value", "code")

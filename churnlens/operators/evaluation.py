@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import ratio, ratio_or_zero
 from churnlens.functions.stats import normal_two_sided
-from churnlens.operators.ordering import _join_small, cumulative_by_value, row_positions
+from churnlens.operators.ordering import _join_small, cumulative_by_value, tile_parts
 from churnlens.operators.quantiles import exact_quantiles
 
 
@@ -109,19 +109,19 @@ def brier_score(df: DataFrame, score: str = "churn_probability", label: str = "c
 def lift_gains(df: DataFrame, score: str = "churn_probability", label: str = "churned",
                key: str = "customer_id", tiles: int = 10) -> DataFrame:
     """Deciles of ceil(n/tiles) rows in descending score order (ties by key): rate, lift, cumulative capture."""
-    pos = row_positions(df.select(key, score, label), [F.desc(score), F.asc(key)], "__i")
-    n = df.agg(F.count(F.lit(1)).alias("__n"), F.sum(label).alias("__P"))
-    chunk = F.ceil(F.col("__n") / tiles)
-    tagged = pos.crossJoin(F.broadcast(n)).withColumn(
-        "decile", (F.floor(F.col("__i") / chunk) + 1).cast("int"))
-    agg = tagged.groupBy("decile").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("churners"),
-        F.avg(score).alias("p"), F.first("__n").alias("__n"), F.first("__P").alias("__P"))
+    parts = tile_parts(df.select(key, score, label), score, key,
+                       lambda i, n: (F.floor(i / F.ceil(n / tiles)) + 1).cast("int"),
+                       [F.sum(label).alias("positives"), F.sum(score).alias("total"), F.count(score).alias("known")],
+                       descending=True)
+    agg = parts.groupBy(F.col("tile").alias("decile")).agg(
+        F.sum("rows").alias("n"), F.sum("positives").cast("long").alias("churners"),
+        ratio(F.sum("total"), F.sum("known")).alias("p"))
     w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    n_all, churners_all = (F.sum(c).over(Window.partitionBy()) for c in ("n", "churners"))
     return agg.select(
         "decile", "n", "churners", ratio("churners", "n").alias("rate"), "p",
-        ratio(F.sum("churners").over(w), "__P").alias("cum_capture"),
-        ratio(ratio("churners", "n"), ratio("__P", "__n")).alias("lift"))
+        ratio(F.sum("churners").over(w), churners_all).alias("cum_capture"),
+        ratio(ratio("churners", "n"), ratio(churners_all, n_all)).alias("lift"))
 
 
 def calibration(df: DataFrame, score: str = "churn_probability", label: str = "churned",

@@ -225,3 +225,32 @@ def permuted_column(df: DataFrame, column: str, seed, key: str = KEY, strata: Se
     donor = hash_positions(df.select(key, column, *strata), key, f"{seed}-b", strata, "__pb").select(
         *strata, F.col("__pb").alias("__pa"), F.col(column).alias("__donor"))
     return base.join(donor, strata + ["__pa"], "inner").drop(column, "__pa").withColumnRenamed("__donor", column)
+
+
+def permutation_importance(fitted: FittedModel, test: DataFrame, repeats: int = 10, seed=C.SEED,
+                           key: str = KEY) -> DataFrame:
+    """(feature, importance_mean, importance_sd, repeats): the drop in AUC when one feature's values change places.
+
+    For logistic models: a feature adds its own part to a row's margin, so each
+    variant needs the rest of the margin and another row's part, two numbers
+    instead of a copy of the row. Every feature and repeat has its own seeded
+    permutation of all test rows. Margins are rounded to nine decimals, so
+    that equal rows stay tied.
+    """
+    checkpoint_dir(test.sparkSession)
+    parts = fitted.encoder.contributions(fitted.model.coefficients.toArray())
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), p.alias("part")) for f, p in parts.items()])
+    rows = hash_positions(test.select(key, Y, pairs.alias("__parts")), key, f"{seed}-donor", [], "__pos").withColumn(
+        "__margin", F.aggregate("__parts", F.lit(0.0), lambda total, p: total + p["part"])).checkpoint()
+    base = ranking_summary(rows.select(Y, F.round("__margin", 9).alias("churn_probability"))).first()["auc"]
+    donors = rows.select("__pos", F.inline("__parts")).withColumnRenamed("part", "__other")
+    variants = (rows.select(key, Y, "__margin", F.inline("__parts"))
+                .select(key, Y, "feature", (F.col("__margin") - F.col("part")).alias("__rest"),
+                        F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
+                .withColumn("__id", F.concat_ws(":", "feature", F.col("repeat").cast("string"), key)))
+    placed = hash_positions(variants, "__id", f"{seed}-perm", ["feature", "repeat"], "__pos", prefix_chars=2)
+    swapped = placed.join(donors, ["feature", "__pos"]).select(
+        "feature", "repeat", Y, F.round(F.col("__rest") + F.col("__other"), 9).alias("churn_probability")).checkpoint()
+    return ranking_summary(swapped, groups=["feature", "repeat"]).groupBy("feature").agg(
+        (F.lit(base) - F.avg("auc")).alias("importance_mean"),
+        F.stddev_pop("auc").alias("importance_sd"), F.count(F.lit(1)).alias("repeats"))

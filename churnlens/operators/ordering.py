@@ -12,13 +12,15 @@ keep the work spread out and still give exact answers:
   caller's key, so hot values split across partitions), sorts inside each
   partition, checkpoints so the partitioning is stable, and adds per-partition
   offsets (one row per partition, broadcast).
+* :func:`tile_parts` cuts an ordered table into tiles from counts per value, and
+  sorts only the rows of values that lie on a border between tiles.
 * :func:`hash_positions` orders rows by a seeded hash within strata; the hash
   prefix is a uniform bucket, so no bucket can be hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def cumulative_by_value(hist: DataFrame, value: str, measures: Sequence[str],
     Spark pre-aggregates map-side. Nulls in ``value`` are not allowed.
     """
     groups = list(groups)
-    key = -F.col(value).cast("double") if descending else F.col(value).cast("double")
+    v = F.col(value).cast("double")
+    key = F.when(F.isnan(v), float("-inf")).otherwise(-v) if descending else v
     h = hist.withColumn("__k", key)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = h.groupBy(*groups).agg(F.percentile_approx("__k", probs, 10000).alias("__cuts"))
@@ -90,6 +93,40 @@ def row_positions(df: DataFrame, order: Sequence[Column], position: str = "posit
     return out.withColumn(position, F.col("__off") + local).drop("__mono", "__pid", "__off")
 
 
+def tile_parts(df: DataFrame, value: str, key: str, tile: Callable[[Column, Column], Column],
+               measures: Sequence[Column], descending: bool = False) -> DataFrame:
+    """(tile, value, rows, measures...): aggregates of ``df`` per tile and value, for the caller to add up per tile.
+
+    ``tile(i, n)`` names the tile of the row at 0-based position i of n, in the order of ``value`` (null is the smallest)
+    and then ``key``, which must be unique. ``measures`` are named aggregates of the rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    aggs = [F.count(F.lit(1)).alias("rows"), *measures]
+    hist = df.groupBy(value).agg(*aggs)
+    empty = F.col(value).isNull()
+    sizes = hist.agg(F.sum("rows").alias("__n"), F.coalesce(F.sum(F.when(empty, F.col("rows"))), F.lit(0)).alias("__nulls"))
+    counted = cumulative_by_value(hist.filter(~empty), value, ["rows"], descending=descending).unionByName(
+        hist.filter(empty).withColumn("before_rows", F.lit(0).cast("long"))).crossJoin(F.broadcast(sizes))
+    if descending:
+        start = F.when(empty, F.col("__n") - F.col("__nulls")).otherwise(F.col("before_rows"))
+    else:
+        start = F.when(empty, F.lit(0)).otherwise(F.col("before_rows") + F.col("__nulls"))
+    placed = (counted.withColumn("__start", start)
+              .withColumn("tile", tile(F.col("__start"), F.col("__n")))
+              .withColumn("__last", tile(F.col("__start") + F.col("rows") - 1, F.col("__n")))
+              .drop("before_rows", "__nulls").checkpoint())
+    whole = placed.filter(F.col("tile") == F.col("__last")).drop("__start", "__last", "__n")
+    # Fewer values than tiles lie on a border, so this table is small.
+    borders = placed.filter(F.col("tile") != F.col("__last")).select(
+        F.col(value).alias("__v"), "__start", "__n",
+        F.coalesce(F.sum("rows").over(Window.orderBy("__start").rowsBetween(_UNB, -1)), F.lit(0)).alias("__skip"))
+    on_border = df.join(F.broadcast(borders), df[value].eqNullSafe(borders["__v"])).drop("__v")
+    at = F.col("__start") + F.col("__i") - F.col("__skip")
+    split = (row_positions(on_border, [F.asc("__start"), F.asc(key)], "__i")
+             .withColumn("tile", tile(at, F.col("__n"))).groupBy("tile", value).agg(*aggs))
+    return whole.unionByName(split)
+
+
 def seeded_hash(key, seed) -> Column:
     """Hex md5 of ``seed:key``; identical in Spark and DuckDB, independent of partitioning."""
     k = key if isinstance(key, Column) else F.col(key)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens import config as C
 from churnlens.functions.numeric import bool_text, money_sum, ratio
 from churnlens.functions.stats import wilson_bounds
-from churnlens.operators.ordering import row_positions
+from churnlens.operators.ordering import tile_parts
 
 Y, M = "churned", "monthly_charges"
 
@@ -104,7 +104,7 @@ def headline_kpis(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum(Y).cast("long").alias("churned"),
         money_sum(M).alias("mrr_total"),
-        money_sum(F.when(F.col(Y) == 1, F.col(M))).alias("mrr_lost"),
+        money_sum(F.when(F.col(Y) == 1, F.col(M)).otherwise(0)).alias("mrr_lost"),
         F.avg(M).alias("avg_monthly_charges"),
         F.avg(F.when(F.col(Y) == 1, F.col(M))).alias("avg_charges_churned"),
         F.avg(F.when(F.col(Y) == 0, F.col(M))).alias("avg_charges_retained"),
@@ -129,10 +129,10 @@ def profile_vs_rest(staged: DataFrame, predicate: Column | None = None,
         Y, M)
     agg = tagged.groupBy("profile").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(Y).alias("__c"),
-        money_sum(F.when(F.col(Y) == 1, F.col(M))).alias("mrr_lost"))
+        money_sum(F.when(F.col(Y) == 1, F.col(M)).otherwise(0)).alias("mrr_lost"))
     shells = tagged.sparkSession.createDataFrame([(name,), (rest,)], "profile string")
     w = Window.partitionBy()
-    full = shells.join(agg, "profile", "left").fillna({"customers": 0})
+    full = shells.join(agg, "profile", "left").fillna({"customers": 0, "mrr_lost": 0.0})
     return full.select(
         "profile", F.col("customers").cast("long"), ratio("__c", "customers").alias("churn_rate"),
         "mrr_lost",
@@ -253,20 +253,20 @@ def revenue_top_segments(pareto: DataFrame, k: int = 10,
 def charge_deciles(staged: DataFrame, value: str = M, key: str = "customer_id",
                    tiles: int = 10) -> DataFrame:
     """SQL NTILE over (value nulls first, key): the first n mod tiles tiles get one extra row."""
-    pos = row_positions(staged.select(key, value, Y),
-                        [F.asc_nulls_first(value), F.asc(key)], "__i")
-    n = staged.agg(F.count(F.lit(1)).alias("__n"))
-    q = F.floor(F.col("__n") / tiles)
-    r = F.col("__n") - q * tiles
-    big = q + 1
-    i = F.col("__i")
-    tile = F.when(i < r * big, F.floor(i / big) + 1).otherwise(
-        r + F.floor((i - r * big) / F.when(q > 0, q).otherwise(F.lit(1))) + 1)
-    tagged = pos.crossJoin(F.broadcast(n)).withColumn("charge_decile", tile.cast("int"))
-    return tagged.groupBy("charge_decile").agg(
-        F.count(F.lit(1)).alias("customers"), F.min(value).alias("min_charge"),
-        F.max(value).alias("max_charge"), F.avg(Y).alias("churn_rate"),
-        money_sum(F.when(F.col(Y) == 1, F.col(value))).alias("mrr_lost"))
+    def tile(i: Column, n: Column) -> Column:
+        q = F.floor(n / tiles)
+        larger = n - q * tiles
+        edge = larger * (q + 1)
+        return F.when(i < edge, F.floor(i / (q + 1)) + 1).otherwise(
+            larger + F.floor((i - edge) / F.greatest(q, F.lit(1))) + 1).cast("int")
+
+    parts = tile_parts(staged.select(key, value, Y), value, key, tile, [
+        F.sum(Y).alias("churned"), F.count(Y).alias("labelled"),
+        F.sum(F.when(F.col(Y) == 1, F.round(F.col(value) * 100).cast("long"))).alias("lost_cents")])
+    return parts.groupBy(F.col("tile").alias("charge_decile")).agg(
+        F.sum("rows").alias("customers"), F.min(value).alias("min_charge"), F.max(value).alias("max_charge"),
+        ratio(F.sum("churned"), F.sum("labelled")).alias("churn_rate"),
+        (F.coalesce(F.sum("lost_cents"), F.lit(0)) / 100.0).alias("mrr_lost"))
 
 
 def slice_measures(scored: DataFrame, filters: Mapping[str, str] | None = None,

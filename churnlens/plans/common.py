@@ -49,14 +49,17 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged customer table of the raw extract in ``folder``.
-
-    Built and written once per extract version and session, then read back
-    from Parquet. A null key or an uncastable number fails the first job that
-    stages the extract.
-    """
+    """The staged customer table of the raw extract in ``folder``, from the written copy unless the session turns that off."""
     if spark.conf.get(REUSE_STAGED_CONF, "true").lower() != "true":
         return stage_customers(raw_extract(spark, folder))
+    return staged_copy(spark, folder)
+
+
+def staged_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged customer table, written once per extract version and session, and read back from Parquet.
+
+    A null key or an uncastable number fails the first job that stages the extract.
+    """
     source = table_path(folder, EXTRACT)
     key = (spark.sparkContext.applicationId, source, files_fingerprint(spark, source))
     with _staged_lock:

@@ -17,7 +17,6 @@ from churnlens.operators import campaign as K
 from churnlens.operators import models as Mo
 from churnlens.operators.evaluation import ranking_summary, single_feature_auc
 from churnlens.operators.features import fit_encoder
-from churnlens.operators.ordering import hash_positions
 from churnlens.operators.sampling import feature_overlap as _feature_overlap
 from churnlens.operators.sampling import split_id_overlap as _split_id_overlap
 from churnlens.operators.sampling import stratified_folds as _folds
@@ -197,36 +196,9 @@ def leakage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10) -> DataFrame:
-    """Mean drop in test AUC when each raw feature is permuted among test rows, over seeded repeats.
-
-    All feature x repeat variants are built as one DataFrame: each variant row
-    takes its feature value from the test row at a seeded permuted position
-    (a position join, so it is a true permutation), then one scoring pass and
-    one grouped AUC give every drop.
-    """
+    """Mean drop in the logistic model's test AUC when each raw feature is permuted among test rows, over seeded repeats."""
     train, test = _train_test(spark, folder)
-    m = Mo.fit(train, "logistic")
-    base_auc = ranking_summary(m.score(test)).first()["auc"]
-    feats = list(C.MODEL_FEATURES)
-    cols = ["customer_id", "churned"] + feats
-    t = test.select(*cols)
-    donor = hash_positions(t, "customer_id", f"{C.SEED}-donor", [], "__pos").select(
-        "__pos", *[F.col(c).alias(f"__d_{c}") for c in feats])
-    grid = spark.createDataFrame([(f, r) for f in feats for r in range(repeats)], "feature string, repeat int")
-    variants = t.crossJoin(F.broadcast(grid)).withColumn(
-        "__pk", F.concat_ws(":", "feature", F.col("repeat").cast("string"), "customer_id"))
-    # Each (feature, repeat) gets its own seeded order, hence its own permutation.
-    variants = hash_positions(variants, "__pk", f"{C.SEED}-perm", ["feature", "repeat"], "__pos",
-                              prefix_chars=2).drop("__pk")
-    joined = variants.join(donor, "__pos")
-    swapped = joined.select("feature", "repeat", "customer_id", "churned", *[
-        F.when(F.col("feature") == c, F.col(f"__d_{c}")).otherwise(F.col(c)).alias(c) for c in feats])
-    # Materialise the scored variants once; the grouped AUC reads them several times.
-    scored = m.score(swapped, keep=("feature", "repeat", "customer_id", "churned")).checkpoint(eager=True)
-    aucs = ranking_summary(scored, groups=["feature", "repeat"])
-    return aucs.groupBy("feature").agg(
-        (F.lit(base_auc) - F.avg("auc")).alias("importance_mean"),
-        F.stddev_pop("auc").alias("importance_sd"), F.count(F.lit(1)).alias("repeats"))
+    return Mo.permutation_importance(Mo.fit(train, "logistic"), test, repeats)
 
 
 def model_build(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS) -> DataFrame:
@@ -251,7 +223,7 @@ def model_build(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTINGS)
     threshold = K.best_threshold(K.threshold_curve(train_oof)).first()["threshold"]
     data = _folds(st, salt="oof").checkpoint(eager=True)
     preds = Mo.fold_predictions(data, chosen, settings)
-    p =F.col("churn_probability")
+    p = F.col("churn_probability")
     scores = preds.select("customer_id", F.col("churned").cast("int"), F.bround(p, 5).alias("churn_probability"),
                           risk_band(p).alias("risk_band"), (p >= F.lit(threshold)).alias("targeted"),
                           F.lit(chosen).alias("model_name"))

@@ -10,9 +10,9 @@ from churnlens.operators import quality as Q
 from churnlens.operators.scoring import ATTACH_COLUMNS
 from churnlens.operators.cleaning import cleaning_log as _cleaning_log
 from churnlens.operators.segments import headline_kpis as _headline, segment_wilson as _wilson
-from churnlens.plans.common import STAGED_SQL, raw_extract, scored, scores, staged, with_scored, with_staged
+from churnlens.plans.common import STAGED_SQL, raw_extract, scored, scores, staged, staged_copy, with_scored, with_staged
 from churnlens.sources.catalog import publish_tables as publish_tables_to
-from churnlens.session import output_dir, run_dir
+from churnlens.session import output_dir
 
 STAGED_VIEW = "stg_customers"
 
@@ -24,12 +24,10 @@ def warehouse_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Load, check and clean the extract, write the staged table and publish it as a SQL view.
 
     The load fails on a null key or an uncastable number. The table is written
-    as Parquet to a new folder under the session's output folder and registered as the
-    temporary view ``stg_customers`` so SQL queries can read it.
+    as Parquet under the session's output folder, once per extract version, and registered
+    as the temporary view ``stg_customers`` so SQL queries can read it.
     """
-    path = run_dir(spark, "staged_customers")
-    staged(spark, folder).write.parquet(path)
-    out = spark.read.parquet(path)
+    out = staged_copy(spark, folder)
     out.createOrReplaceTempView(STAGED_VIEW)
     return out
 
