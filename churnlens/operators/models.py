@@ -93,17 +93,18 @@ class FittedModel:
 
 
 def fit(train: DataFrame, name: str, settings: ModelSettings = DEFAULT_SETTINGS,
-        features: dict | None = None) -> FittedModel:
-    """Fit the encoder and one classifier on the accepted training rows."""
+        features: dict | None = None, side_by_side: int = 1) -> FittedModel:
+    """Fit the encoder and one classifier on the accepted training rows, while ``side_by_side`` fits share the cluster."""
     enc = fit_encoder(train, **(features or {}))
     rows = enc.complete(train).filter(F.col(Y).isNotNull())
     keep = [Y]
     if name == "logistic_balanced":
         rows = rows.join(F.broadcast(_class_weights(rows)), Y)
         keep.append("weight")
-    # One partition for each core, whatever the number of rows: every core takes part in each of the many small jobs,
-    # and the same cluster draws the same bootstrap samples.
-    vec = enc.transform(rows, keep).repartition(train.sparkSession.sparkContext.defaultParallelism).cache()
+    # One partition for each core that this fit has to itself, whatever the number of rows. Every partition sends statistics
+    # of every tree node, so more of them would only add work; and the same cluster draws the same bootstrap samples.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    vec = enc.transform(rows, keep).repartition(max(1, cores // side_by_side)).cache()
     stats = vec.agg(F.sum("weight") if "weight" in keep else F.count(F.lit(1))).first()
     model = estimator(name, settings, float(stats[0] or 1.0)).fit(vec)
     vec.unpersist()
@@ -130,8 +131,8 @@ def _fit_pool_size(data: DataFrame, settings: ModelSettings) -> int:
 
 
 def _fold_scores(data: DataFrame, name: str, k: int, settings: ModelSettings, fold_col: str,
-                 features: dict | None) -> DataFrame:
-    m = fit(data.filter(F.col(fold_col) != k), name, settings, features)
+                 features: dict | None, side_by_side: int) -> DataFrame:
+    m = fit(data.filter(F.col(fold_col) != k), name, settings, features, side_by_side)
     return m.score(data.filter(F.col(fold_col) == k)).withColumn(fold_col, F.lit(k)).withColumn(
         "model", F.lit(name))
 
@@ -146,9 +147,10 @@ def fold_predictions_all(data: DataFrame, models: Sequence[str], settings: Model
     """
     rank = {n: i for i, n in enumerate(_FIT_COST_ORDER)}
     tasks = sorted(((n, k) for n in models for k in range(folds)), key=lambda t: (rank.get(t[0], 0), t[1]))
-    with ThreadPoolExecutor(max_workers=_fit_pool_size(data, settings)) as pool:
+    workers = min(len(tasks), _fit_pool_size(data, settings))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         parts = dict(zip(tasks, pool.map(
-            lambda t: _fold_scores(data, t[0], t[1], settings, fold_col, features), tasks)))
+            lambda t: _fold_scores(data, t[0], t[1], settings, fold_col, features, workers), tasks)))
     out = None
     for n in models:
         for k in range(folds):

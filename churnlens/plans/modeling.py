@@ -108,7 +108,7 @@ def cross_validate(spark: SparkSession, folder: str, settings=Mo.DEFAULT_SETTING
 def _comparison(train: DataFrame, test: DataFrame, settings=Mo.DEFAULT_SETTINGS):
     # The full-training fits run side by side with the fold fits of cross-validation.
     with ThreadPoolExecutor(max_workers=len(C.MODEL_NAMES)) as pool:
-        full = pool.map(lambda name: Mo.fit(train, name, settings), C.MODEL_NAMES)
+        full = pool.map(lambda name: Mo.fit(train, name, settings, side_by_side=2 * len(C.MODEL_NAMES)), C.MODEL_NAMES)
         summary, preds = _cv(train, settings)
         fitted = list(full)
     scored = None
