@@ -82,3 +82,23 @@ def test_the_tree_of_counts_finds_every_set_with_enough_overlap():
     for row in range(0, 1200, 97):
         bound = np.minimum(points[row], points).sum(1) * 190 >= (sizes + sizes[row]) * 90
         assert bound.sum() > 1 and (tree.partners(row) == bound).all()
+
+
+def test_sets_that_share_many_groups_of_shingles_meet_under_one_key(spark):
+    words = [f"w{k}" for k in range(3000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "something else"), (4, " ".join(words[::-1]))]
+    met = jaccard_join._meetings(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert len(met) == 2 and len({r.key for r in met}) == 1 and len({r.node for r in met}) == 2
+
+
+def test_points_tell_large_unrelated_sets_apart_and_keep_similar_ones():
+    rng = np.random.default_rng(8)
+    many = rng.integers(0, 1 << 62, 40_000).astype(np.uint64)
+    sets = [many[:9000], many[500:9500], many[20_000:29_000], many[30_000:38_100], many[:8100]]  # 8192 is a border between widths
+    sketches = [jaccard_join.point(s).tobytes() for s in sets]
+    assert len({len(s) for s in sketches}) == 2
+    found = [jaccard_join.partner_index(sketches, 80)(row).tolist() for row in range(5)]
+    similar = {(0, 1), (0, 4), (1, 4)}
+    expected = [[a == b or (a, b) in similar or (b, a) in similar for b in range(5)] for a in range(5)]
+    assert found == expected
+    assert [jaccard_join.pairs_may_overlap([s] * 5, sketches, 80).tolist() for s in sketches] == expected
