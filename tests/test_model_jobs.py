@@ -61,3 +61,9 @@ def test_manifest_counts_the_written_rows(spark, small_dir):
     rows = reporting.bi_export(spark, small_dir).collect()
     assert {r.dataset for r in rows} == {"scored_customers", "segments", "drivers", "lift", "survival"}
     assert all(spark.read.parquet(r.path).count() == r.rows > 0 for r in rows)
+
+
+def test_partitions_of_a_fit_grow_with_the_rows_and_not_below_the_cores():
+    from churnlens.operators.models import fit_partitions
+    assert [fit_partitions(n, 12) for n in (0, 5_000, 6_000_000, 94_000_000)] == [12, 12, 12, 188]
+    assert [fit_partitions(n, 12, 20) for n in (0, 500_000, 500_001)] == [1, 1, 2]
