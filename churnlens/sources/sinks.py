@@ -78,10 +78,11 @@ def upsert_sections(facts: DataFrame, root: str) -> DataFrame:
     spark, write = facts.sparkSession, f"w{uuid4().hex}"
     facts.select(*METRIC_COLUMNS).write.partitionBy("section").parquet(f"{root}/data/write={write}")
     current = _written(spark, root, [write]).select("section", "write").distinct()
-    versions = complete_versions(spark, f"{root}/versions")
+    # Readers of the whole folder skip names that begin with an underscore; older tables have their versions in the other folder.
+    versions = complete_versions(spark, f"{root}/versions") + complete_versions(spark, f"{root}/_versions")
     if versions:
         current = spark.read.parquet(versions[-1]).join(current, "section", "left_anti").unionByName(current)
-    version = f"{root}/versions/v{len(versions):09d}-{uuid4()}"
+    version = f"{root}/_versions/v{len(versions):09d}-{uuid4()}"
     current.write.parquet(version)
     return read_metrics(spark, root, version)
 
