@@ -11,21 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.session import checkpoint_dir
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files go as soon as the query that wrote them has ended."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
+from churnlens.session import checkpoint_dir, freeing_shuffles
 
 def cut(df: DataFrame) -> DataFrame:
     """The same rows, stored in the shared checkpoint folder.
@@ -35,7 +21,7 @@ def cut(df: DataFrame) -> DataFrame:
     which keeps the disk at the largest step instead of the sum of all steps.
     """
     checkpoint_dir(df.sparkSession)
-    with _freeing_shuffles(df.sparkSession):
+    with freeing_shuffles(df.sparkSession):
         return df.checkpoint()
 
 
@@ -50,7 +36,7 @@ def round_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
 
     def store(df: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid4()}"
-        with _freeing_shuffles(spark):
+        with freeing_shuffles(spark):
             df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 

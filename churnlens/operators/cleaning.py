@@ -95,7 +95,9 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per ``key``: greatest ``order`` tuple, remaining ties by the payload values (deterministic)."""
     packed = F.struct(*[F.col(c) for c in list(order) + [p for p in payload if p not in order]])
-    best = df.groupBy(key).agg(F.max(packed).alias("__best"))
+    # Each task sorts its rows by key before it combines them, and a well-compressed file holds more rows than a task can sort
+    # in memory. So rows are first dealt into parts of even size; by the order columns too, which spread a frequent key.
+    best = df.hint("rebalance", *[F.col(c) for c in (key, *order)]).groupBy(key).agg(F.max(packed).alias("__best"))
     return best.select(key, *[F.col(f"__best.{p}").alias(p) for p in payload])
 
 

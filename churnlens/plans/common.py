@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import stage_customers
 from churnlens.operators.scoring import attach_scores, current_scores, current_scores_for
-from churnlens.session import output_dir
+from churnlens.session import freeing_shuffles, output_dir
 from churnlens.sources.tables import EXTRACT, SCORES, read_table, table_path
 
 # Set to "false" to stage the extract inside every job instead of reusing a written copy.
@@ -67,7 +67,8 @@ def staged_copy(spark: SparkSession, folder: str) -> DataFrame:
         if path is None:
             # A fresh folder per build, so a concurrent or failed build never shares files with this one.
             path = f"{output_dir(spark)}/staged_builds/{uuid.uuid4().hex}"
-            stage_customers(raw_extract(spark, folder)).write.mode("errorifexists").parquet(path)
+            with freeing_shuffles(spark):
+                stage_customers(raw_extract(spark, folder)).write.mode("errorifexists").parquet(path)
             _staged_copies[key] = path
     return spark.read.parquet(path)
 
