@@ -203,6 +203,18 @@ def learn(docs: DataFrame, megabytes: int = 32, flush: int = 6_000_000) -> DataF
     return packed.repartition(PARTS, "part").mapInArrow(merge, "gram long, n long, first long, bits binary")
 
 
+def most_frequent(exact: DataFrame, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `common` most frequent words of (gram, n), in order of their hashes, and how often each occurs.
+
+    They are stored before they are fetched: workers choose among the words of
+    all parts, so that the driver receives `common` words and not as many from each part.
+    """
+    top = cut(exact.orderBy(F.desc("n"), "gram").limit(common)).toArrow()
+    words, sizes = (top.column(c).to_numpy() for c in ("gram", "n"))
+    order = np.argsort(words)
+    return words[order], sizes[order]
+
+
 def score_texts(docs: DataFrame, held_out, megabytes: int = 32, common: int = 1 << 18, prior: float = 2000.0,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a word-pair model and by word frequency, learning from rows where `held_out` is false.
@@ -228,9 +240,9 @@ def score_texts(docs: DataFrame, held_out, megabytes: int = 32, common: int = 1
     exact = learnt.where("gram is not null").select("gram", "n")
     total = exact.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("n").alias("v")).first()
     model = load_filter(learnt.where("bits is not null").select("first", "bits"), megabytes)
-    top = exact.orderBy(F.desc("n"), "gram").limit(common).toPandas().sort_values("gram")
-    sent = docs.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
-    rarest = float(top["n"].min()) if total["v"] > common else 0.5  # no other word occurs more often
+    words, sizes = most_frequent(exact, common)
+    sent = docs.sparkSession.sparkContext.broadcast((words, sizes))
+    rarest = float(sizes.min()) if total["v"] > common else 0.5  # no other word occurs more often
     whole = total["n"] + total["v"] + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

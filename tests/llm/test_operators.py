@@ -149,6 +149,14 @@ def test_word_scores_are_exact_and_pairs_help(docs, texts):
         assert rows[k].score < 0
 
 
+def test_most_frequent_words_are_chosen_among_all_parts_before_they_are_fetched(spark):
+    counts = {k - 50: k % 10 for k in range(100)}
+    exact = spark.createDataFrame(list(counts.items()), "gram long, n long").repartition(7)
+    words, sizes = lm_scoring.most_frequent(exact, 25)
+    expected = sorted(sorted(counts, key=lambda g: (-counts[g], g))[:25])
+    assert words.tolist() == expected and sizes.tolist() == [counts[g] for g in expected]
+
+
 def test_a_pair_seen_once_counts(spark):
     rows = [(0, "red fox"), (1, "fox red"), (2, "red fox")]
     found = by_id(lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0,
