@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.staging import cut, round_tables
+from churnlens.llm.staging import cut
+from churnlens.session import round_tables
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from churnlens.llm import kernel
 from churnlens.llm.kernel import shingle_sets
 from churnlens.llm.set_links import linked_groups, one_of_each, set_id
-from churnlens.llm.staging import cut, round_tables
+from churnlens.llm.staging import cut
+from churnlens.session import round_tables
 
 U64 = np.uint64
 #: Least number of coordinates of a set's point, and shingles for each coordinate at most. With more of them for each, the

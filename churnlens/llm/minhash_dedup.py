@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from churnlens.llm import kernel
 from churnlens.llm.kernel import shingle_sets
 from churnlens.llm.set_links import linked_groups, one_of_each, set_id
-from churnlens.llm.staging import cut, round_tables
+from churnlens.llm.staging import cut
+from churnlens.session import round_tables
 
 U32, U64 = np.uint32, np.uint64
 #: 32 bands of 4: sets with a similarity of 0.8 share no band with a chance of 5 in 10**8.

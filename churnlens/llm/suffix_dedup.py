@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import kernel
-from churnlens.llm.staging import cut, round_tables
+from churnlens.llm.staging import cut
+from churnlens.session import round_tables
 
 U64 = np.uint64
 PERIOD = 31

@@ -16,6 +16,8 @@ keep the work spread out and still give exact answers:
   sorts only the rows of values that lie on a border between tiles.
 * :func:`hash_positions` orders rows by a seeded hash within strata; the hash
   prefix is a uniform bucket, so no bucket can be hot.
+* :func:`first_by_hash` marks the first rows of each stratum in that order. Counts
+  per bucket decide for all rows but those of one bucket, so the rows stay where they are.
 """
 
 from __future__ import annotations
@@ -133,13 +135,37 @@ def seeded_hash(key, seed) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
 
 
+def _hash_bucket(prefix_chars: int = 4) -> Column:
+    return F.conv(F.substring("__h", 1, prefix_chars), 16, 10).cast("int")
+
+
+def first_by_hash(df: DataFrame, key: str, seed, stratum: str, quotas: DataFrame, flag: str = "first") -> DataFrame:
+    """Add ``flag``: whether :func:`hash_positions` puts the row below its stratum's quota.
+
+    ``quotas`` holds one row (stratum, quota) for each stratum; rows without one are not among the first.
+    """
+    d = df.withColumn("__h", seeded_hash(key, seed)).withColumn("__b", F.coalesce(_hash_bucket(), F.lit(-1)))
+    totals = d.groupBy(stratum, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.partitionBy(stratum).orderBy("__b").rowsBetween(_UNB, -1)), F.lit(0))
+    # The last bucket that starts below the quota: earlier ones lie below it as a whole, later ones above.
+    borders = (totals.withColumn("__off", before).join(F.broadcast(quotas), stratum)
+               .filter(F.col("__off") <= F.col("quota")).groupBy(F.col(stratum).alias("__s"))
+               .agg(F.max("__b").alias("__border"), F.min(F.col("quota") - F.col("__off")).alias("__left")))
+    d = d.join(F.broadcast(borders), d[stratum] == borders["__s"], "left")
+    on_border = F.coalesce(F.col("__b") == F.col("__border"), F.lit(False))
+    place = F.row_number().over(Window.partitionBy(stratum).orderBy("__h", key))
+    whole = d.filter(~on_border).withColumn(flag, F.coalesce(F.col("__b") < F.col("__border"), F.lit(False)))
+    split = d.filter(on_border).withColumn(flag, place <= F.col("__left"))
+    return whole.unionByName(split).select(*df.columns, flag)
+
+
 def hash_positions(df: DataFrame, key: str, seed, strata: Sequence[str] = (),
                    position: str = "position", prefix_chars: int = 4) -> DataFrame:
     """Position of each row within its stratum when ordered by ``seeded_hash(key, seed)`` (then key)."""
     strata = list(strata)
     h = seeded_hash(key, seed)
-    d = df.withColumn("__h", h).withColumn(
-        "__b", F.conv(F.substring("__h", 1, prefix_chars), 16, 10).cast("int"))
+    # Bytes sort as their hex digits do and take half the room on the way.
+    d = df.withColumn("__h", h).withColumn("__b", _hash_bucket(prefix_chars)).withColumn("__h", F.unhex("__h"))
     totals = d.groupBy(*strata, "__b").agg(F.count(F.lit(1)).alias("__n"))
     wb = Window.partitionBy(*strata).orderBy("__b").rowsBetween(_UNB, -1)
     offsets = totals.select(*strata, "__b",

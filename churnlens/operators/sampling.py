@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens import config as C
-from churnlens.operators.ordering import hash_positions
+from churnlens.operators.ordering import first_by_hash, hash_positions
 
 
 def class_quotas(df: DataFrame, label: str, fraction: float) -> DataFrame:
@@ -36,10 +36,8 @@ def stratified_split(df: DataFrame, key: str = "customer_id", label: str = "chur
                      test_fraction: float = 0.25, seed=C.SEED) -> DataFrame:
     """Add ``split`` ('train' / 'test'): ceil(n * fraction) test rows, each class in proportion."""
     quotas = class_quotas(df, label, test_fraction)
-    pos = hash_positions(df, key, seed, [label], "__pos")
-    tagged = pos.join(F.broadcast(quotas), label, "left")
-    return tagged.withColumn("split", F.when(F.col("__pos") < F.col("quota"), F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("__pos", "quota")
+    tagged = first_by_hash(df, key, seed, label, quotas, "__test")
+    return tagged.withColumn("split", F.when(F.col("__test"), F.lit("test")).otherwise(F.lit("train"))).drop("__test")
 
 
 def stratified_folds(df: DataFrame, key: str = "customer_id", label: str = "churned", k: int = 5,

@@ -6,11 +6,11 @@ shared storage; nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "churnlens.output.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,6 +63,36 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}/{uuid4()}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet and read back, so that each later step reads only the columns it needs."""
+    path = run_dir(df.sparkSession, name)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def round_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the tables of an iteration in the shared checkpoint folder, for as long as the block runs.
+
+    Unlike a checkpoint, a stored file tells the planner its real size;
+    checkpoints carry estimates, which multiply from round to round.
+    """
+    folder = f"{checkpoint_dir(spark)}/rounds-{uuid4()}"
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid4()}"
+        with freeing_shuffles(spark):
+            df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Folders under `root` whose write ended, in order of their names; none if `root` is not there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(root)
