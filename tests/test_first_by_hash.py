@@ -1,9 +1,10 @@
-"""The first rows of each class in hash order and splits made of them."""
+"""The first rows of each class in hash order, splits made of them, and permuted values."""
 
 from __future__ import annotations
 
 import pytest
 
+from churnlens.operators.models import permuted_column
 from churnlens.operators.ordering import first_by_hash, hash_positions
 from churnlens.operators.sampling import stratified_split
 from churnlens.plans import modeling
@@ -26,3 +27,10 @@ def test_a_split_gives_a_quarter_to_the_test_rows(spark):
 
 def test_a_stored_split_is_read_by_column(spark, small_dir):
     assert modeling._split_rows(spark, small_dir).inputFiles()
+
+
+def test_permuted_values_stay_whole_when_keys_repeat_or_are_missing(spark):
+    rows = spark.range(90).selectExpr("if(id < 6, null, concat('k', id div 3)) AS customer_id", "id", "id AS value")
+    got = permuted_column(rows, "value", "s").collect()
+    assert sorted(r.id for r in got) == sorted(r.value for r in got) == list(range(90))
+    assert sum(r.id != r.value for r in got) > 70
