@@ -69,6 +69,14 @@ def test_only_a_telling_feature_is_important(spark, told_by_one_feature):
     assert abs(got["tenure_months"].importance_mean) < 0.02 and got["total_charges"].importance_mean == 0
 
 
+def test_importance_does_not_depend_on_the_size_of_a_pass(spark, told_by_one_feature):
+    model = Mo.fit(told_by_one_feature, "logistic", features={
+        "numeric": ("tenure_months", "monthly_charges"), "booleans": (), "categorical": ()})
+    whole, single = ({r.feature: tuple(r[1:]) for r in Mo.permutation_importance(model, told_by_one_feature, 3, most_rows=n).collect()}
+                     for n in (10**6, 800))
+    assert whole == {f: pytest.approx(v, abs=1e-12) for f, v in single.items()}
+
+
 def test_every_feature_is_permuted(spark, small_dir):
     got = {r.feature: r.importance_mean for r in modeling.permutation_importance(spark, small_dir, 2).collect()}
     assert set(got) == set(C.MODEL_FEATURES) and max(got.values()) > 0.01
