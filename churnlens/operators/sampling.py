@@ -55,13 +55,15 @@ def split_id_overlap(split: DataFrame, key: str = "customer_id") -> DataFrame:
 
 
 def feature_overlap(split: DataFrame, features: Sequence[str] = C.MODEL_FEATURES) -> DataFrame:
-    """Test rows whose feature tuple equals some training row's, nulls matching nulls."""
-    train = split.filter(F.col("split") == "train").select(*features).distinct()
-    test = split.filter(F.col("split") == "test").select(*features)
-    cond = None
-    for f in features:
-        term = test[f].eqNullSafe(train[f])
-        cond = term if cond is None else cond & term
-    hits = test.join(train, cond, "left_semi")
-    return (test.agg(F.count(F.lit(1)).alias("test_rows"))
-            .crossJoin(hits.agg(F.count(F.lit(1)).alias("overlapping"))))
+    """Test rows whose feature tuple equals some training row's, nulls matching nulls.
+
+    Tuples are compared by their SHA-256 digest, which takes less room on the way than the values.
+    """
+    # Adding zero makes -0.0 and 0.0 the same text.
+    kinds = dict(split.dtypes)
+    values = [(F.col(f) + F.lit(0.0) if kinds[f] in ("double", "float") else F.col(f)).alias(f) for f in features]
+    same = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("__same")
+    rows = split.select(same, F.col("split") == "test", F.col("split") == "train").toDF("__same", "__test", "__train")
+    sizes = rows.groupBy("__same").agg(F.count_if("__test").alias("__tests"), F.count_if("__train").alias("__trains"))
+    return sizes.agg(F.coalesce(F.sum("__tests"), F.lit(0)).alias("test_rows"),
+                     F.coalesce(F.sum(F.when(F.col("__trains") > 0, F.col("__tests"))), F.lit(0)).alias("overlapping"))

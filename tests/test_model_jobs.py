@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import models as Mo
-from churnlens.operators.sampling import stratified_folds
+from churnlens.operators.sampling import feature_overlap, stratified_folds
 from churnlens.plans import analysis, modeling, reporting
 from churnlens.plans.common import staged
 
@@ -67,3 +67,12 @@ def test_partitions_of_a_fit_grow_with_the_rows_and_not_below_the_cores():
     from churnlens.operators.models import fit_partitions
     assert [fit_partitions(n, 12) for n in (0, 5_000, 6_000_000, 94_000_000)] == [12, 12, 12, 188]
     assert [fit_partitions(n, 12, 20) for n in (0, 500_000, 500_001)] == [1, 1, 2]
+
+
+def test_equal_features_are_counted_without_moving_their_values(spark):
+    split = spark.createDataFrame([("train", None, 0.0), ("train", None, 0.0), ("train", "a", 1.5), ("test", None, -0.0),
+                                   ("test", "a", None), ("test", "a", 1.5), ("test", "a", 1.5)], "split string, kind string, amount double")
+    found = feature_overlap(split, ["kind", "amount"])
+    assert [tuple(r) for r in found.collect()] == [(4, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(kind" not in plan
