@@ -69,6 +69,22 @@ def test_partitions_of_a_fit_grow_with_the_rows_and_not_below_the_cores():
     assert [fit_partitions(n, 12, 20) for n in (0, 500_000, 500_001)] == [1, 1, 2]
 
 
+def test_a_logistic_fit_reads_rows_where_they_are(spark, small_dir, monkeypatch):
+    rows = staged(spark, small_dir)
+
+    def moved(*_):
+        raise AssertionError("training rows were shuffled or cached")
+
+    for step in ("repartition", "cache"):
+        monkeypatch.setattr(type(rows), step, moved)
+    assert len(Mo.fit(rows, "logistic_balanced").model.coefficients) > 20
+
+
+def test_rows_of_one_class_only_are_all_scored_as_that_class(spark, small_dir):
+    rows = staged(spark, small_dir).where("churned = 1")
+    assert {r.churn_probability for r in Mo.fit(rows, "logistic").score(rows).collect()} == {1.0}
+
+
 def test_equal_features_are_counted_without_moving_their_values(spark):
     split = spark.createDataFrame([("train", None, 0.0), ("train", None, 0.0), ("train", "a", 1.5), ("test", None, -0.0),
                                    ("test", "a", None), ("test", "a", 1.5), ("test", "a", 1.5)], "split string, kind string, amount double")
